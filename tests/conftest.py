@@ -1,9 +1,11 @@
 import os
-import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
+from wearcast.session import shared_dir
+
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -27,8 +29,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wearcast-tests-"))
+    # Library tables of this test run go to a fresh folder under the shared one.
+    session.conf.set("wearcast.output.dir", os.path.join(shared_dir(session), f"tests-{uuid.uuid4().hex[:12]}"))
     yield session
     session.stop()
 

@@ -154,6 +154,8 @@ def fit_random_forest(
         subsamplingRate=1.0,
         bootstrap=True,
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return TreeRul("random_forest", features, rf.fit(data))
 
@@ -188,8 +190,6 @@ def fit_boosted_trees(
         maxBins=max_bins,
         lossType="squared",
         seed=seed,
-        cacheNodeIds=True,
-        checkpointInterval=10,
     )
     return TreeRul("boosted_trees", features, gbt.fit(data))
 

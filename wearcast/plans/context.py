@@ -64,6 +64,11 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
         state = training_state(spark, data_dir)
         labelled = labelled_runs(spark, data_dir)
         scaled = scale_features(labelled, state).select(UNIT, CYCLE, *state.features, LABEL)
+        # Model fitting makes many passes over this table; spread it over at
+        # least the cluster's default parallelism so every pass uses all cores.
+        slots = spark.sparkContext.defaultParallelism
+        if scaled.rdd.getNumPartitions() < slots:
+            scaled = scaled.repartition(slots)
         return scaled.persist(StorageLevel.MEMORY_AND_DISK)
 
     return _memo(key, make)

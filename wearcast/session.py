@@ -3,6 +3,8 @@
 Jobs that write tables or cut lineage put their files under the folder that
 the cluster names in ``spark.checkpoint.dir``. The setting is read from the
 session; only a local session without it gets a fresh private folder.
+``wearcast.output.dir`` may name another shared root for the library's own
+tables.
 """
 
 from __future__ import annotations
@@ -36,15 +38,22 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; name a folder every executor can reach"
             )
         conf_dir = tempfile.mkdtemp(prefix="wearcast-")
-        spark.conf.set(_SHARED_KEY, conf_dir)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(conf_dir)
     return conf_dir
 
 
+_OUTPUT_KEY = "wearcast.output.dir"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder for this library's tables and models."""
-    return os.path.join(shared_dir(spark), "wearcast", *parts)
+    """A path for this library's tables, models and stream checkpoints.
+
+    The root is ``wearcast.output.dir`` when the session sets it (it should
+    name a shared folder too), else ``wearcast`` under the shared folder.
+    """
+    root = spark.conf.get(_OUTPUT_KEY, None) or os.path.join(shared_dir(spark), "wearcast")
+    return os.path.join(root, *parts)
 
 
 def run_path(spark: SparkSession, name: str) -> str:
