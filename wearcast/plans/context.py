@@ -93,6 +93,11 @@ def fitted(spark: SparkSession, data_dir: str, name: str) -> RulModel:
     return _memo(key, make)
 
 
+def chosen_name(spark: SparkSession, data_dir: str, choose) -> str:
+    """Name of the chosen candidate for ``data_dir``, decided once per session."""
+    return _memo(("chosen",) + _identity(spark, data_dir), choose)
+
+
 def state_root(spark: SparkSession, data_dir: str) -> str:
     """Folder under the shared folder where this data's training state and
     chosen model are saved."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wearcast.operators import evaluate, features
 from wearcast.operators.models import PREDICTION
-from wearcast.plans.context import CANDIDATES, fitted, state_root, training_features, training_state
+from wearcast.plans.context import CANDIDATES, chosen_name, fitted, state_root, training_features, training_state
 from wearcast.schema import CYCLE, LABEL, UNIT
 from wearcast.sources import tables
 from wearcast.sources.sinks import write_table
@@ -123,8 +123,7 @@ def save_best(spark: SparkSession, data_dir: str, board: DataFrame) -> str:
 
 def chosen_model(spark: SparkSession, data_dir: str):
     """The candidate the leaderboard picks (lowest rmse, ties to the earlier)."""
-    board = _leaderboard(spark, data_dir)
-    name, _, _ = best_model_name(board)
+    name = chosen_name(spark, data_dir, lambda: best_model_name(_leaderboard(spark, data_dir))[0])
     return name, fitted(spark, data_dir, name)
 
 
