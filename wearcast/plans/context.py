@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -69,7 +70,9 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
         slots = spark.sparkContext.defaultParallelism
         if scaled.rdd.getNumPartitions() < slots:
             scaled = scaled.repartition(slots)
-        return scaled.persist(StorageLevel.MEMORY_AND_DISK)
+        scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+        scaled.count()
+        return scaled
 
     return _memo(key, make)
 
@@ -93,6 +96,19 @@ def fitted(spark: SparkSession, data_dir: str, name: str) -> RulModel:
     return _memo(key, make)
 
 
+def fit_candidates(spark: SparkSession, data_dir: str, names=CANDIDATES) -> dict[str, RulModel]:
+    """Fit the named candidates on the shared training set, concurrently.
+
+    Each fit is a sequence of Spark jobs; running them from separate driver
+    threads lets the scheduler interleave them, so short boosting jobs fill
+    the cores that a forest level leaves idle. Fits already made are reused.
+    """
+    training_features(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {n: pool.submit(fitted, spark, data_dir, n) for n in names}
+    return {n: futures[n].result() for n in names}
+
+
 def chosen_name(spark: SparkSession, data_dir: str, choose) -> str:
     """Name of the chosen candidate for ``data_dir``, decided once per session."""
     return _memo(("chosen",) + _identity(spark, data_dir), choose)

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from wearcast.operators import evaluate, features
 from wearcast.operators.models import PREDICTION
-from wearcast.plans.context import CANDIDATES, chosen_name, fitted, state_root, training_features, training_state
+from wearcast.plans.context import (
+    CANDIDATES,
+    chosen_name,
+    fit_candidates,
+    fitted,
+    state_root,
+    training_features,
+    training_state,
+)
 from wearcast.schema import CYCLE, LABEL, UNIT
 from wearcast.sources import tables
 from wearcast.sources.sinks import write_table
@@ -90,7 +98,8 @@ def mae(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     state = training_state(spark, data_dir)
-    candidates = [(name, fitted(spark, data_dir, name)) for name in CANDIDATES]
+    models = fit_candidates(spark, data_dir, CANDIDATES)
+    candidates = [(name, models[name]) for name in CANDIDATES]
     return evaluate.leaderboard(
         candidates, tables.service_cycles(spark, data_dir), tables.rul_truth(spark, data_dir), state
     )
