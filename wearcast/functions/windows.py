@@ -12,6 +12,7 @@ use small ones to exercise the bucket edges.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +50,18 @@ def with_cycle_halo(df: DataFrame, order_col: str, reach: int, span: int = DEFAU
     )
 
 
+def _sample_std(values):
+    """Sample standard deviation of the non-NULL elements of an array column;
+    NULL below two values."""
+    present = F.filter(values, lambda x: x.isNotNull())
+    n = F.size(present)
+    mean = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x) / n
+    sq = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    return F.when(n >= 2, F.sqrt(sq / (n - 1)))
+
+
 def trailing_points(
-    points: DataFrame,
+    rows: DataFrame,
     part_col: str,
     order_col: str,
     value_col: str,
@@ -58,26 +69,35 @@ def trailing_points(
     out_col: str,
     span: int = DEFAULT_SPAN,
 ) -> DataFrame:
-    """Sample standard deviation of ``value_col`` over each row and the
-    ``preceding`` rows before it in ``order_col`` order within ``part_col``.
-
-    ``points`` must hold one row per (part, order). Rows count as frame slots
-    whether or not their value is NULL; NULL values are skipped by the
-    statistic, which is NULL below two values. The result equals
-    ``stddev_samp(value).over(partitionBy(part).orderBy(order).rowsBetween(-preceding, 0))``
-    without putting a whole partition in one task. Returns part, order, value
-    and the statistic.
+    """Sample standard deviation of ``value_col`` over each point and the
+    ``preceding`` points before it in ``order_col`` order within ``part_col``.
+
+    A point is a distinct (part, order); repeated rows of a point are merged,
+    keeping the largest non-NULL value. Points count as frame slots whether or
+    not their value is NULL; NULL values are skipped by the statistic, which
+    is NULL below two values. The result equals ``stddev_samp(value)`` over
+    ``partitionBy(part).orderBy(order).rowsBetween(-preceding, 0)``.
+
+    One repartition by (part, bucket) serves the merge of repeated rows, the
+    per-bucket tails and the final window; the merged points are persisted so
+    the tails and the window read that one shuffle. The values a bucket's first points
+    need from earlier buckets (at most ``preceding``) come from a small table
+    of bucket tails and are attached per bucket as an array through a
+    size-checked join, which keeps the points' partitioning. Returns part,
+    order, value and the statistic.
     """
     k = preceding
-    pts = points.withColumn(BUCKET, bucket_of(order_col, span))
-    by_bucket_desc = Window.partitionBy(part_col, BUCKET).orderBy(F.col(order_col).desc())
-    tails = (
-        pts.select(part_col, BUCKET, order_col, value_col)
-        .withColumn("_rn", F.row_number().over(by_bucket_desc))
-        .where(F.col("_rn") <= k)
+    parted = rows.select(part_col, order_col, value_col).withColumn(BUCKET, bucket_of(order_col, span))
+    points = (
+        parted.repartition(part_col, BUCKET)
+        .groupBy(part_col, BUCKET, order_col)
+        .agg(F.max(value_col).alias(value_col))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    by_bucket_desc = Window.partitionBy(part_col, BUCKET).orderBy(F.col(order_col).desc())
+    tails = points.withColumn("_rn", F.row_number().over(by_bucket_desc)).where(F.col("_rn") <= k)
     by_unit = Window.partitionBy(part_col).orderBy(order_col)
-    halo = (
+    context = (
         tails.withColumn(
             "_ctx",
             F.collect_list(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v"))).over(
@@ -86,19 +106,24 @@ def trailing_points(
         )
         .withColumn("_next", F.lead(BUCKET).over(by_unit))
         .where((F.col("_rn") == 1) & F.col("_next").isNotNull())
-        .select(part_col, F.col("_next").alias(BUCKET), F.explode("_ctx").alias("_c"))
         .select(
             part_col,
-            BUCKET,
-            F.col("_c.o").alias(order_col),
-            F.col("_c.v").alias(value_col),
-            F.lit(True).alias(HALO),
+            F.col("_next").alias(BUCKET),
+            F.transform(F.array_sort("_ctx"), lambda c: c["v"]).alias("_halo"),
         )
     )
+    with_halo = join_per_key(points, context, [part_col, BUCKET], "left")
     frame = Window.partitionBy(part_col, BUCKET).orderBy(order_col).rowsBetween(-k, 0)
-    core = pts.select(part_col, BUCKET, order_col, value_col, F.lit(False).alias(HALO))
-    rolled = core.unionByName(halo).withColumn(out_col, F.stddev_samp(value_col).over(frame))
-    return rolled.where(~F.col(HALO)).select(part_col, order_col, value_col, out_col)
+    own = F.collect_list(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v"))).over(frame)
+    halo = F.coalesce(F.col("_halo"), F.array().cast("array<double>"))
+    need = F.least(F.lit(k + 1) - F.size("_own"), F.size(halo))
+    before = F.when(need > 0, F.slice(halo, -need, need)).otherwise(F.array().cast("array<double>"))
+    own_values = F.transform(F.array_sort("_own"), lambda c: c["v"])
+    return (
+        with_halo.withColumn("_own", own)
+        .withColumn(out_col, _sample_std(F.concat(before, own_values)))
+        .select(part_col, order_col, value_col, out_col)
+    )
 
 
 def ordinal_within(

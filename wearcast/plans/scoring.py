@@ -91,6 +91,12 @@ def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.regression_metrics(actual_vs_predicted(spark, data_dir)).select("n_units", "rmse")
 
 
+def r2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient of determination (1 - SSE/SST) of the least-squares model on
+    service units; 1 for a perfect fit and 0 otherwise when truth is constant."""
+    return evaluate.regression_metrics(actual_vs_predicted(spark, data_dir)).select("n_units", "r2")
+
+
 def mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error of the least-squares model on service units."""
     return evaluate.regression_metrics(actual_vs_predicted(spark, data_dir)).select("n_units", "mae")
