@@ -45,3 +45,16 @@ def linear_combination(coefficients: dict, intercept: float) -> Column:
     for name, coef in coefficients.items():
         expr = expr + F.lit(float(coef)) * F.col(name)
     return expr
+
+
+def spread(df):
+    """``df`` spread over at least the cluster's default parallelism.
+
+    Large inputs already arrive in many splits and are returned as they are;
+    a table read from few files is round-robin repartitioned so that heavy
+    per-row work before the first shuffle uses every core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.functions.columns import normalize_zero
+from wearcast.functions.columns import normalize_zero, spread
 from wearcast.schema import KEYS
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -89,7 +89,7 @@ def describe_columns(df: DataFrame, columns=None) -> DataFrame:
             F.percentile(x, F.array(*[F.lit(q) for q in QUARTILES])).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
-    one = df.agg(*aggs)
+    one = spread(df.select(*columns)).agg(*aggs)
     return _rows(
         one,
         [
@@ -113,7 +113,7 @@ def long_values(df: DataFrame, columns=None) -> DataFrame:
     """Unpivot to (column_name, value) as doubles, dropping NULL cells."""
     columns = list(columns or df.columns)
     return (
-        df.select(*[normalize_zero(F.col(c).cast("double")).alias(c) for c in columns])
+        spread(df.select(*[normalize_zero(F.col(c).cast("double")).alias(c) for c in columns]))
         .unpivot([], columns, "column_name", "value")
         .where(F.col("value").isNotNull())
     )
