@@ -128,6 +128,32 @@ class TreeRul(RulModel):
         self.model.write().overwrite().save(path)
 
 
+def _memory_mb(text: str) -> float:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / (1024 * 1024)
+
+
+def tree_memory_mb(spark) -> int:
+    """Budget for a tree learner's per-task split statistics.
+
+    A quarter of the memory per task slot (executor memory over its cores; the
+    driver's in local mode), between 64 MB and 1 GB, so that concurrent fits
+    and all task slots fit in the heap together.
+    """
+    conf = spark.sparkContext.getConf()
+    master = spark.sparkContext.master or ""
+    if master.startswith("local"):
+        memory = _memory_mb(conf.get("spark.driver.memory", "1g"))
+        cores = spark.sparkContext.defaultParallelism
+    else:
+        memory = _memory_mb(conf.get("spark.executor.memory", "1g"))
+        cores = int(conf.get("spark.executor.cores", "1"))
+    return int(max(64, min(1024, memory / (4 * max(1, cores)))))
+
+
 def fit_random_forest(
     train: DataFrame,
     features,
@@ -154,7 +180,7 @@ def fit_random_forest(
         subsamplingRate=1.0,
         bootstrap=True,
         seed=seed,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=tree_memory_mb(train.sparkSession),
         cacheNodeIds=True,
     )
     return TreeRul("random_forest", features, rf.fit(data))
@@ -190,6 +216,7 @@ def fit_boosted_trees(
         maxBins=max_bins,
         lossType="squared",
         seed=seed,
+        maxMemoryInMB=tree_memory_mb(train.sparkSession),
     )
     return TreeRul("boosted_trees", features, gbt.fit(data))
 
