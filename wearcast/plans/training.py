@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import explore, features, labels, quality
 from wearcast.operators.features import scale_features
-from wearcast.plans.context import labelled_runs, saved_state, state_root, training_state
-from wearcast.schema import CYCLE, DEFAULT_CAP, KEYS, LABEL, RECEIVED, SENSORS, UNIT
+from wearcast.operators.stages import DeadSensorDropper, RangeScaler, RulLabeler
+from wearcast.plans.context import labelled_runs, state_root, training_state
+from wearcast.schema import CYCLE, DEFAULT_CAP, LABEL, MEASUREMENTS, RECEIVED, SENSORS, UNIT
 from wearcast.sources.sinks import write_table
 from wearcast.sources import tables
 
@@ -144,20 +147,31 @@ def sliding_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.sliding_windows(scaled, state.features, 10)
 
 
+def preparation_path(spark: SparkSession, data_dir: str) -> str:
+    return f"{state_root(spark, data_dir)}/preparation"
+
+
 def prepare_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop dead sensors, label and cap, scale, write the feature table and save
-    the training state for scoring service data."""
-    state = training_state(spark, data_dir)
-    root = state_root(spark, data_dir)
-    state.save(spark, root)
-    labelled = labelled_runs(spark, data_dir)
-    table = scale_features(labelled, state).select(UNIT, CYCLE, *state.features, LABEL)
-    return write_table(table, f"{root}/features")
+    the fitted preparation pipeline (constants and ranges) for scoring service data."""
+    runs = tables.engine_runs(spark, data_dir)
+    prep = Pipeline(stages=[DeadSensorDropper(list(MEASUREMENTS)), RangeScaler(list(MEASUREMENTS))]).fit(runs)
+    prep.write().overwrite().save(preparation_path(spark, data_dir))
+    training_state(spark, data_dir).save(spark, state_root(spark, data_dir))
+    features = [c for c in MEASUREMENTS if c not in prep.stages[0].getDroppedCols()]
+    table = RulLabeler(DEFAULT_CAP).transform(prep.transform(runs)).select(UNIT, CYCLE, *features, LABEL)
+    return write_table(table, f"{state_root(spark, data_dir)}/training_features")
 
 
 def prepare_service_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale service telemetry with the saved training state and write it."""
-    state = saved_state(spark, data_dir)
-    service = tables.service_cycles(spark, data_dir)
-    table = scale_features(service, state, strict=True).select(UNIT, CYCLE, RECEIVED, *state.features)
+    """Scale service telemetry with the saved preparation pipeline and write it;
+    a feature absent from the service data is an error."""
+    path = preparation_path(spark, data_dir)
+    try:
+        prep = PipelineModel.load(path)
+    except AnalysisException:
+        prepare_training_features(spark, data_dir)
+        prep = PipelineModel.load(path)
+    features = [c for c in MEASUREMENTS if c not in prep.stages[0].getDroppedCols()]
+    table = prep.transform(tables.service_cycles(spark, data_dir)).select(UNIT, CYCLE, RECEIVED, *features)
     return write_table(table, f"{state_root(spark, data_dir)}/service_features")
