@@ -17,7 +17,8 @@ from wearcast.schema import KEYS
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _rows(one_row: DataFrame, structs) -> DataFrame:
+def struct_rows(one_row: DataFrame, structs) -> DataFrame:
+    """Turn a one-row aggregate into one row per struct, on the executors."""
     return one_row.select(F.inline(F.array(*structs)))
 
 
@@ -38,7 +39,7 @@ def missing_values(table_name: str, df: DataFrame) -> DataFrame:
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(cols)])
     total = sum((F.col(f"m{i}") for i in range(len(cols))), F.lit(0))
     counts = counts.withColumn("_total", total)
-    return _rows(
+    return struct_rows(
         counts,
         [
             F.struct(
@@ -56,7 +57,7 @@ def column_info(df: DataFrame) -> DataFrame:
     """Position from 1, name, Spark type name and filled-cell count per column."""
     cols = df.schema.fields
     counts = df.agg(*[F.count(f.name).alias(f"n{i}") for i, f in enumerate(cols)])
-    return _rows(
+    return struct_rows(
         counts,
         [
             F.struct(
@@ -90,7 +91,7 @@ def describe_columns(df: DataFrame, columns=None) -> DataFrame:
             F.max(x).alias(f"max{i}"),
         ]
     one = spread(df.select(*columns)).agg(*aggs)
-    return _rows(
+    return struct_rows(
         one,
         [
             F.struct(
@@ -145,7 +146,7 @@ def extremes(df: DataFrame, columns=None) -> DataFrame:
     aggs = []
     for i, c in enumerate(columns):
         aggs += [F.count(c).alias(f"n{i}"), F.min(F.col(c).cast("double")).alias(f"lo{i}"), F.max(F.col(c).cast("double")).alias(f"hi{i}")]
-    return _rows(
+    return struct_rows(
         df.agg(*aggs),
         [
             F.struct(
@@ -183,7 +184,7 @@ def approx_quartiles(df: DataFrame, columns=None, accuracy: int = 10_000) -> Dat
     one = df.agg(
         *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"q{i}") for i, c in enumerate(columns)]
     )
-    out = _rows(
+    out = struct_rows(
         one,
         [
             F.struct(
@@ -228,7 +229,7 @@ def profile_report(df: DataFrame) -> DataFrame:
     values and whether it is constant (at most one distinct value)."""
     fields = df.schema.fields
     counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(f.name).alias(f"n{i}") for i, f in enumerate(fields)])
-    info = _rows(
+    info = struct_rows(
         counts,
         [
             F.struct(

@@ -13,7 +13,7 @@ from wearcast.functions.columns import is_missing
 from wearcast.functions.joins import join_per_key
 from wearcast.functions.windows import BUCKET, DEFAULT_SPAN, bucket_of
 from wearcast.operators.features import TrainingState, scale_features
-from wearcast.operators.profile import _rows
+from wearcast.operators.profile import struct_rows
 from wearcast.schema import CYCLE, MEASUREMENTS, RECEIVED, TELEMETRY_COLUMNS, UNIT
 
 
@@ -108,7 +108,7 @@ def scaled_range_drift(service: DataFrame, state: TrainingState) -> DataFrame:
             F.count_if(F.col(f) < 0).alias(f"b{i}"),
             F.count_if(F.col(f) > 1).alias(f"a{i}"),
         ]
-    return _rows(
+    return struct_rows(
         scaled.agg(*aggs),
         [
             F.struct(
