@@ -3,15 +3,10 @@
 import pytest
 
 from tests.compare import assert_same_rows, duck
-from wearcast.plans import monitoring, profiling, scoring, streams, text, training
+from wearcast.jobs import catalogue
 from wearcast.plans.sql import reference_sql
 
-JOBS = {}
-for module in (training, profiling, scoring, monitoring, text, streams):
-    for name in dir(module):
-        fn = getattr(module, name)
-        if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
-            JOBS[name] = fn
+JOBS = catalogue()
 
 SQL = reference_sql()
 
