@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference results."""
+"""Comparison of Spark results with DuckDB results of the same SQL statement."""
 
 import math
 import os

@@ -71,7 +71,7 @@ def test_tree_ensembles_beat_mean_stay_in_range_and_repeat(spark, kind):
     assert np.allclose(rmse(again, held)[1].predicted_rul.sort_values().to_numpy(), p.predicted_rul.sort_values().to_numpy())
 
 
-def test_candidate_defaults_follow_the_reference_configuration():
+def test_candidate_defaults_are_the_documented_sizes():
     rf = inspect.signature(models.fit_random_forest).parameters
     assert (rf["num_trees"].default, rf["max_depth"].default, rf["seed"].default) == (100, 12, 42)
     gb = inspect.signature(models.fit_boosted_trees).parameters

@@ -27,7 +27,7 @@ from wearcast.schema import CYCLE, LABEL, UNIT
 from wearcast.sources import tables
 from wearcast.sources.sinks import write_table
 
-# Units traced one by one in the reference workflow.
+# Engines traced one by one by default in the per-engine twin reports.
 TRACED_UNITS = (300000024, 300000031)
 
 

@@ -43,7 +43,7 @@ RAW_LINES_SCHEMA = T.StructType(
     ]
 )
 
-# Defaults used by the reference workflow: the label cap, the warning line,
+# Workflow defaults: the label cap, the warning line,
 # the rolling window length (current point plus four before it), the
 # lifespan histogram bin width and the sliding-window length.
 DEFAULT_CAP = 120
