@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from wearcast.operators import evaluate, explore, features, labels, monitor, profile
 from wearcast.schema import MEASUREMENTS
@@ -119,3 +121,22 @@ def test_leaderboard_ties_go_to_the_earlier_candidate(spark):
     board = evaluate.leaderboard([("first", same), ("second", LinearRul(["x"], [20.0], 0.0))], service, truth, state)
     best = [r["model"] for r in board.collect() if r["is_best"]]
     assert best == ["first"]
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    values=st.lists(
+        st.one_of(st.none(), st.sampled_from([0.0, -0.0, 1.5, 2.0, 1e6]), st.floats(-1e3, 1e3, allow_nan=False)),
+        min_size=0,
+        max_size=40,
+    )
+)
+def test_exact_quantiles_match_numpy_with_many_passes(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = profile.exact_quantiles(df, ["x"], (0.25, 0.5, 0.75), buckets=4, max_collect=2, max_passes=30).first()
+    present = np.array([v for v in values if v is not None], dtype=float)
+    if len(present) == 0:
+        assert got["q25"] is None and got["q50"] is None and got["q75"] is None
+        return
+    for key, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+        assert math.isclose(got[key], float(np.quantile(present, p)), rel_tol=1e-12, abs_tol=1e-9)

@@ -8,7 +8,10 @@ already read as NULL (see :mod:`wearcast.sources.tables`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import normalize_zero, spread
@@ -74,9 +77,9 @@ def column_info(df: DataFrame) -> DataFrame:
 def describe_columns(df: DataFrame, columns=None) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per column.
 
-    Quartiles use ``percentile`` (exact, linear interpolation), which keeps a
-    value-count map per column; :func:`approx_quartiles` is the bounded-memory
-    alternative for very large tables.
+    The moments come from one aggregate pass. The quartiles are exact, with
+    linear interpolation between neighbouring ranks, and come from
+    :func:`exact_quantiles`, which never holds a column's values in one task.
     """
     columns = list(columns or df.columns)
     aggs = []
@@ -87,27 +90,143 @@ def describe_columns(df: DataFrame, columns=None) -> DataFrame:
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, F.array(*[F.lit(q) for q in QUARTILES])).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     one = spread(df.select(*columns)).agg(*aggs)
-    return struct_rows(
+    moments = struct_rows(
         one,
         [
             F.struct(
+                F.lit(i).alias("_pos"),
                 F.lit(c).alias("column_name"),
                 F.col(f"n{i}").cast("bigint").alias("count"),
                 F.col(f"mean{i}").alias("mean"),
                 F.col(f"std{i}").alias("std"),
                 F.col(f"min{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("q25"),
-                F.col(f"q{i}")[1].alias("q50"),
-                F.col(f"q{i}")[2].alias("q75"),
                 F.col(f"max{i}").alias("max"),
             )
             for i, c in enumerate(columns)
         ],
     )
+    quartiles = exact_quantiles(df, columns, QUARTILES)
+    return (
+        moments.join(F.broadcast(quartiles), "column_name", "left")
+        .orderBy("_pos")
+        .select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    )
+
+
+def _select_ranks(values: DataFrame, targets: list, buckets: int, max_collect: int, max_passes: int) -> dict:
+    """Exact order statistics: the value of rank ``r`` (from 1, ascending) of
+    each column, for targets ``(column_name, r, lo, hi)``, where ``lo`` and
+    ``hi`` are the column's minimum and maximum.
+
+    Each pass histograms, per target, the values inside its bracket into
+    ``buckets`` equal-width buckets; a running sum over the small histogram
+    picks the bucket that holds the wanted rank, and the bracket shrinks to
+    that bucket's smallest and largest value. A bracket holding one distinct
+    value, or at most ``max_collect`` values, is resolved by collecting it.
+    """
+    spark = values.sparkSession
+    state = {i: {"col": c, "r": r, "lo": lo, "hi": hi, "below": 0, "n": None} for i, (c, r, lo, hi) in enumerate(targets)}
+    result = {}
+    for i, t in list(state.items()):
+        if t["lo"] == t["hi"]:
+            result[i] = t["lo"]
+            del state[i]
+    for _ in range(max_passes):
+        if not state:
+            break
+        open_ = {i: t for i, t in state.items() if t["n"] is None or t["n"] > max_collect}
+        if not open_:
+            break
+        brackets = spark.createDataFrame(
+            [(i, t["col"], float(t["lo"]), float(t["hi"]), int(t["r"] - t["below"])) for i, t in open_.items()],
+            "_t int, column_name string, _lo double, _hi double, _want long",
+        )
+        inside = values.join(F.broadcast(brackets), "column_name").where(F.col("value").between(F.col("_lo"), F.col("_hi")))
+        bucket = F.least(
+            F.floor((F.col("value") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets), F.lit(buckets - 1)
+        ).cast("int")
+        hist = inside.groupBy("_t", "_want", bucket.alias("_b")).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("value").alias("_vlo"), F.max("value").alias("_vhi")
+        )
+        w = Window.partitionBy("_t").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        hist = hist.withColumn("_cum", F.sum("_n").over(w))
+        chosen = hist.where((F.col("_cum") - F.col("_n") < F.col("_want")) & (F.col("_want") <= F.col("_cum")))
+        for row in chosen.select("_t", "_n", "_cum", "_vlo", "_vhi").collect():
+            t = state[row["_t"]]
+            t["below"] += row["_cum"] - row["_n"]
+            t["lo"], t["hi"], t["n"] = row["_vlo"], row["_vhi"], row["_n"]
+            if t["lo"] == t["hi"]:
+                result[row["_t"]] = t["lo"]
+                del state[row["_t"]]
+    if state:
+        brackets = spark.createDataFrame(
+            [(i, t["col"], float(t["lo"]), float(t["hi"])) for i, t in state.items()],
+            "_t int, column_name string, _lo double, _hi double",
+        )
+        inside = values.join(F.broadcast(brackets), "column_name").where(F.col("value").between(F.col("_lo"), F.col("_hi")))
+        picked = inside.groupBy("_t").agg(F.sort_array(F.collect_list("value")).alias("_v")).collect()
+        for row in picked:
+            t = state[row["_t"]]
+            result[row["_t"]] = row["_v"][t["r"] - t["below"] - 1]
+    return result
+
+
+def exact_quantiles(
+    df: DataFrame,
+    columns=None,
+    probs=QUARTILES,
+    buckets: int = 1 << 16,
+    max_collect: int = 100_000,
+    max_passes: int = 8,
+) -> DataFrame:
+    """Exact quantiles per column with linear interpolation: for sorted values
+    ``v1..vn``, quantile ``p`` lies at position ``1 + p (n - 1)``.
+
+    Ranks are found by distributed selection (:func:`_select_ranks`): a few
+    passes over the cells, each shuffling only small histograms, so memory
+    does not grow with a column's distinct values. Columns without values
+    give NULL quantiles.
+    """
+    columns = list(columns or df.columns)
+    probs = list(probs)
+    values = long_values(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = {
+        r["column_name"]: (r["n"], r["lo"], r["hi"])
+        for r in values.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
+        ).collect()
+    }
+    wanted = {}
+    for c in columns:
+        n, lo, hi = stats.get(c, (0, None, None))
+        for p in probs:
+            if n:
+                pos = 1 + p * (n - 1)
+                k = int(math.floor(pos))
+                for r in (k, min(k + 1, n)):
+                    wanted.setdefault((c, r), (lo, hi))
+    keys = list(wanted)
+    ranked = _select_ranks(values, [(c, r, *wanted[(c, r)]) for c, r in keys], buckets, max_collect, max_passes)
+    by_rank = {keys[i]: v for i, v in ranked.items()}
+    values.unpersist()
+    rows = []
+    for c in columns:
+        n = stats.get(c, (0, None, None))[0]
+        qs = []
+        for p in probs:
+            if not n:
+                qs.append(None)
+                continue
+            pos = 1 + p * (n - 1)
+            k = int(math.floor(pos))
+            a, b = by_rank[(c, k)], by_rank[(c, min(k + 1, n))]
+            qs.append(float(a + (pos - k) * (b - a)))
+        rows.append((c, *qs))
+    names = ", ".join(f"q{int(round(p * 100))} double" for p in probs)
+    return df.sparkSession.createDataFrame(rows, f"column_name string, {names}")
 
 
 def long_values(df: DataFrame, columns=None) -> DataFrame:
