@@ -140,20 +140,31 @@ def _select_ranks(values: DataFrame, targets: list, buckets: int, max_collect: i
         open_ = {i: t for i, t in state.items() if t["n"] is None or t["n"] > max_collect}
         if not open_:
             break
+        # Targets with the same bracket share one histogram.
+        groups = {}
+        for i, t in open_.items():
+            groups.setdefault((t["col"], float(t["lo"]), float(t["hi"])), []).append(i)
+        keys = list(groups)
         brackets = spark.createDataFrame(
-            [(i, t["col"], float(t["lo"]), float(t["hi"]), int(t["r"] - t["below"])) for i, t in open_.items()],
-            "_t int, column_name string, _lo double, _hi double, _want long",
+            [(g, c, lo, hi) for g, (c, lo, hi) in enumerate(keys)],
+            "_g int, column_name string, _lo double, _hi double",
+        )
+        wants = spark.createDataFrame(
+            [(g, i, int(open_[i]["r"] - open_[i]["below"])) for g, k in enumerate(keys) for i in groups[k]],
+            "_g int, _t int, _want long",
         )
         inside = values.join(F.broadcast(brackets), "column_name").where(F.col("value").between(F.col("_lo"), F.col("_hi")))
         bucket = F.least(
             F.floor((F.col("value") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets), F.lit(buckets - 1)
         ).cast("int")
-        hist = inside.groupBy("_t", "_want", bucket.alias("_b")).agg(
+        hist = inside.groupBy("_g", bucket.alias("_b")).agg(
             F.count(F.lit(1)).alias("_n"), F.min("value").alias("_vlo"), F.max("value").alias("_vhi")
         )
-        w = Window.partitionBy("_t").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        w = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
         hist = hist.withColumn("_cum", F.sum("_n").over(w))
-        chosen = hist.where((F.col("_cum") - F.col("_n") < F.col("_want")) & (F.col("_want") <= F.col("_cum")))
+        chosen = hist.join(F.broadcast(wants), "_g").where(
+            (F.col("_cum") - F.col("_n") < F.col("_want")) & (F.col("_want") <= F.col("_cum"))
+        )
         for row in chosen.select("_t", "_n", "_cum", "_vlo", "_vhi").collect():
             t = state[row["_t"]]
             t["below"] += row["_cum"] - row["_n"]
@@ -178,7 +189,7 @@ def exact_quantiles(
     df: DataFrame,
     columns=None,
     probs=QUARTILES,
-    buckets: int = 1 << 16,
+    buckets: int = 1 << 12,
     max_collect: int = 100_000,
     max_passes: int = 8,
 ) -> DataFrame:
