@@ -108,7 +108,8 @@ def describe_columns(df: DataFrame, columns=None) -> DataFrame:
             for i, c in enumerate(columns)
         ],
     )
-    quartiles = exact_quantiles(df, columns, QUARTILES)
+    known = {r["column_name"]: (r["count"], r["min"], r["max"]) for r in moments.collect()}
+    quartiles = exact_quantiles(df, columns, QUARTILES, stats=known)
     return (
         moments.join(F.broadcast(quartiles), "column_name", "left")
         .orderBy("_pos")
@@ -192,6 +193,7 @@ def exact_quantiles(
     buckets: int = 1 << 12,
     max_collect: int = 100_000,
     max_passes: int = 8,
+    stats: dict | None = None,
 ) -> DataFrame:
     """Exact quantiles per column with linear interpolation: for sorted values
     ``v1..vn``, quantile ``p`` lies at position ``1 + p (n - 1)``.
@@ -199,17 +201,19 @@ def exact_quantiles(
     Ranks are found by distributed selection (:func:`_select_ranks`): a few
     passes over the cells, each shuffling only small histograms, so memory
     does not grow with a column's distinct values. Columns without values
-    give NULL quantiles.
+    give NULL quantiles. ``stats`` may supply each column's (count, min, max)
+    of present values when the caller already has them.
     """
     columns = list(columns or df.columns)
     probs = list(probs)
     values = long_values(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = {
-        r["column_name"]: (r["n"], r["lo"], r["hi"])
-        for r in values.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
-        ).collect()
-    }
+    if stats is None:
+        stats = {
+            r["column_name"]: (r["n"], r["lo"], r["hi"])
+            for r in values.groupBy("column_name").agg(
+                F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
+            ).collect()
+        }
     wanted = {}
     for c in columns:
         n, lo, hi = stats.get(c, (0, None, None))
