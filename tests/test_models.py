@@ -78,3 +78,21 @@ def test_candidate_defaults_are_the_documented_sizes():
     assert (gb["rounds"].default, gb["max_depth"].default, gb["learning_rate"].default, gb["seed"].default) == (100, 6, 0.1, 42)
     sv = inspect.signature(svr.fit_svr).parameters
     assert (sv["C"].default, sv["epsilon"].default) == (10.0, 0.1)
+
+
+def test_svr_stage_fits_in_a_pipeline_and_round_trips(spark):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from wearcast.session import work_path
+
+    train, held = synthetic(spark, n=120)
+    stage = svr.KernelSVR(inputCols=["f1", "f2"], labelCol="RUL", components=32, passes=5)
+    model = Pipeline(stages=[stage]).fit(train)
+    direct = svr.fit_svr(train, ["f1", "f2"], "RUL", components=32, passes=5)
+    a = model.transform(held).select("predicted_rul").toPandas().predicted_rul.to_numpy()
+    b = direct.predict(held).select("predicted_rul").toPandas().predicted_rul.to_numpy()
+    assert np.allclose(a, b)
+    path = work_path(spark, "stage-tests", "svr")
+    model.write().overwrite().save(path)
+    c = PipelineModel.load(path).transform(held).select("predicted_rul").toPandas().predicted_rul.to_numpy()
+    assert np.allclose(a, c)

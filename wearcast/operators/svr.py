@@ -27,7 +27,11 @@ import json
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -171,3 +175,60 @@ def fit_svr(
             break
     rows.unpersist()
     return KernelSvrRul(features, omega, phase, theta, gamma, history)
+
+
+class _SvrParams(HasInputCols, HasLabelCol, HasPredictionCol):
+    C = Param(Params._dummy(), "C", "weight of the epsilon-insensitive loss", TypeConverters.toFloat)
+    epsilon = Param(Params._dummy(), "epsilon", "half-width of the insensitive tube", TypeConverters.toFloat)
+    components = Param(Params._dummy(), "components", "random Fourier features", TypeConverters.toInt)
+    passes = Param(Params._dummy(), "passes", "reweighted least-squares passes", TypeConverters.toInt)
+    seed = Param(Params._dummy(), "seed", "random seed of the features", TypeConverters.toInt)
+
+
+class KernelSVR(Estimator, _SvrParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage for :func:`fit_svr` over named feature columns."""
+
+    def __init__(self, inputCols=None, labelCol=LABEL, predictionCol=PREDICTION, C=10.0, epsilon=0.1,
+                 components=256, passes=20, seed=42):
+        super().__init__()
+        self._setDefault(labelCol=LABEL, predictionCol=PREDICTION, C=10.0, epsilon=0.1, components=256,
+                         passes=20, seed=42)
+        self._set(labelCol=labelCol, predictionCol=predictionCol, C=C, epsilon=epsilon,
+                  components=components, passes=passes, seed=seed)
+        if inputCols is not None:
+            self._set(inputCols=list(inputCols))
+
+    def _fit(self, df: DataFrame) -> "KernelSVRModel":
+        fitted = fit_svr(
+            df,
+            self.getInputCols(),
+            self.getLabelCol(),
+            C=self.getOrDefault(self.C),
+            epsilon=self.getOrDefault(self.epsilon),
+            components=self.getOrDefault(self.components),
+            passes=self.getOrDefault(self.passes),
+            seed=self.getOrDefault(self.seed),
+        )
+        model = self._copyValues(KernelSVRModel())
+        return model._set(
+            omega=fitted.omega.ravel().tolist(),
+            phase=fitted.phase.tolist(),
+            theta=fitted.theta.tolist(),
+            gamma=fitted.gamma,
+        )
+
+
+class KernelSVRModel(Model, _SvrParams, DefaultParamsReadable, DefaultParamsWritable):
+    omega = Param(Params._dummy(), "omega", "feature frequencies, row-major", TypeConverters.toListFloat)
+    phase = Param(Params._dummy(), "phase", "feature phases", TypeConverters.toListFloat)
+    theta = Param(Params._dummy(), "theta", "weights, intercept last", TypeConverters.toListFloat)
+    gamma = Param(Params._dummy(), "gamma", "kernel width", TypeConverters.toFloat)
+
+    def scorer(self) -> KernelSvrRul:
+        features = self.getInputCols()
+        omega = np.asarray(self.getOrDefault(self.omega)).reshape(-1, len(features))
+        return KernelSvrRul(features, omega, self.getOrDefault(self.phase), self.getOrDefault(self.theta),
+                            self.getOrDefault(self.gamma))
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return self.scorer().predict(df, self.getPredictionCol())
