@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from wearcast.functions.columns import linear_combination
 from wearcast.operators.features import complete_rows
 from wearcast.schema import LABEL
+from wearcast.session import shared_dir
 
 PREDICTION = "predicted_rul"
 
@@ -203,6 +204,12 @@ def fit_boosted_trees(
     residuals: ``stepSize = learning_rate / 2``.
     """
     features = list(features)
+    # Boosting checkpoints its running predictions every 10 rounds into the
+    # shared folder, so a lost executor does not replay every earlier round.
+    try:
+        shared_dir(train.sparkSession)
+    except RuntimeError:
+        pass
     rows = complete_rows(train, features + [label])
     data = VectorAssembler(inputCols=features, outputCol="_features").transform(rows).select(
         "_features", F.col(label).cast("double").alias(label)
@@ -217,6 +224,7 @@ def fit_boosted_trees(
         lossType="squared",
         seed=seed,
         maxMemoryInMB=tree_memory_mb(train.sparkSession),
+        checkpointInterval=10,
     )
     return TreeRul("boosted_trees", features, gbt.fit(data))
 
