@@ -140,3 +140,17 @@ def test_exact_quantiles_match_numpy_with_many_passes(spark, values):
         return
     for key, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
         assert math.isclose(got[key], float(np.quantile(present, p)), rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_error_by_life_band_matches_direct_computation(spark):
+    pairs = [(10, 12.0), (30, 25.0), (31, 40.0), (100, 90.0), (121, 100.0), (400, 110.0)]
+    df = spark.createDataFrame(pairs, "actual_rul long, predicted_rul double")
+    got = {r["life_band"]: r for r in evaluate.error_by_life_band(df).collect()}
+    assert list(got) == ["0-30", "31-60", "61-120", "over 120"]
+    first = [(12.0 - 10), (25.0 - 30)]
+    assert got["0-30"]["n_units"] == 2
+    assert math.isclose(got["0-30"]["rmse"], math.sqrt(sum(e * e for e in first) / 2))
+    assert math.isclose(got["0-30"]["mae"], 3.5)
+    assert got["over 120"]["n_units"] == 2 and math.isclose(got["over 120"]["mae"], (21 + 290) / 2)
+    empty = evaluate.error_by_life_band(spark.createDataFrame([(10, 10.0)], "actual_rul long, predicted_rul double"))
+    assert [r["n_units"] for r in empty.collect()] == [1, 0, 0, 0]

@@ -79,3 +79,42 @@ def leaderboard(
         rows = metrics if rows is None else rows.unionByName(metrics)
     w = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col("position"))
     return rows.withColumn("is_best", F.row_number().over(w) == 1)
+
+
+# Bands of true remaining life for error reports: upper bounds, inclusive.
+LIFE_BANDS = (30, 60, 120)
+
+
+def error_by_life_band(pairs: DataFrame, bounds=LIFE_BANDS) -> DataFrame:
+    """n_units, rmse and mae of (actual, predicted) pairs per band of true life.
+
+    Bands are ``[0, b1]``, ``(b1, b2]``, ... and a last open band above the
+    largest bound; every band is reported, empty ones with 0 units.
+    """
+    bounds = list(bounds)
+    y = F.col("actual_rul")
+    band = F.lit(len(bounds)).cast("int")
+    for i, b in reversed(list(enumerate(bounds))):
+        band = F.when(y <= F.lit(b), F.lit(i)).otherwise(band)
+    err = F.col("predicted_rul") - y.cast("double")
+    stats = pairs.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n_units"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae")
+    )
+    lows = [None] + bounds
+    highs = bounds + [None]
+    labels = [
+        (i, f"{'0' if lo is None else lo + 1}-{hi}" if hi is not None else f"over {lo}")
+        for i, (lo, hi) in enumerate(zip(lows, highs))
+    ]
+    names = pairs.sparkSession.createDataFrame(labels, "band int, life_band string")
+    return (
+        names.join(F.broadcast(stats), "band", "left")
+        .select(
+            "band",
+            "life_band",
+            F.coalesce("n_units", F.lit(0)).cast("bigint").alias("n_units"),
+            "rmse",
+            "mae",
+        )
+        .orderBy("band")
+    )

@@ -97,6 +97,12 @@ def r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.regression_metrics(actual_vs_predicted(spark, data_dir)).select("n_units", "r2")
 
 
+def error_by_life_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the least-squares model per band of true remaining life
+    (0-30, 31-60, 61-120, over 120): where the capped label costs accuracy."""
+    return evaluate.error_by_life_band(actual_vs_predicted(spark, data_dir))
+
+
 def mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error of the least-squares model on service units."""
     return evaluate.regression_metrics(actual_vs_predicted(spark, data_dir)).select("n_units", "mae")
