@@ -22,11 +22,6 @@ def is_missing(c) -> Column:
     return x.isNull() | F.isnan(x)
 
 
-def is_present(c) -> Column:
-    x = col(c)
-    return x.isNotNull() & ~F.isnan(x)
-
-
 def normalize_zero(c) -> Column:
     """Map -0.0 to 0.0 so that both count as one value."""
     x = col(c)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wearcast.functions.joins import join_per_key
 from wearcast.operators.features import TrainingState, last_observation, scale_features
 from wearcast.operators.models import PREDICTION, RulModel
-from wearcast.schema import CYCLE, LABEL, UNIT
+from wearcast.schema import LABEL, UNIT
 
 
 def score_last_observation(service: DataFrame, state: TrainingState, model: RulModel) -> DataFrame:

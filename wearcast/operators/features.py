@@ -150,17 +150,6 @@ def last_observation(telemetry: DataFrame, columns=MEASUREMENTS) -> DataFrame:
     return telemetry.groupBy(UNIT).agg(*aggs)
 
 
-def reading_points(telemetry: DataFrame, value_cols, span: int = DEFAULT_SPAN) -> DataFrame:
-    """One row per distinct (unit, cycle) with the values of one of its rows.
-
-    Rows at one cycle should agree; when they do not, the greatest row (as a
-    struct) is taken so the choice is deterministic.
-    """
-    value_cols = list(value_cols)
-    picked = telemetry.groupBy(UNIT, CYCLE).agg(F.max(F.struct(*value_cols)).alias("_r"))
-    return picked.select(UNIT, CYCLE, *[F.col(f"_r.{c}").alias(c) for c in value_cols])
-
-
 def sliding_windows(
     scaled_runs: DataFrame, features, length: int = 10, span: int = DEFAULT_SPAN
 ) -> DataFrame:

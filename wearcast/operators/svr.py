@@ -42,11 +42,6 @@ from wearcast.operators.models import PREDICTION, RulModel, all_present
 from wearcast.schema import LABEL
 
 
-def _fourier(x: np.ndarray, omega: np.ndarray, phase: np.ndarray) -> np.ndarray:
-    """Random Fourier features of the rows of ``x``."""
-    return np.sqrt(2.0 / omega.shape[0]) * np.cos(x @ omega.T + phase)
-
-
 class KernelSvrRul(RulModel):
     name = "svr"
 
