@@ -25,25 +25,27 @@ def struct_rows(one_row: DataFrame, structs) -> DataFrame:
     return one_row.select(F.inline(F.array(*structs)))
 
 
-def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row and column counts of each named table."""
-    out = None
-    for name, df in tables.items():
-        part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+def column_counts(df: DataFrame) -> DataFrame:
+    """One row: ``_rows`` and, per column ``i``, ``m{i}`` its missing (NULL) cells."""
+    return df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(df.columns)],
+    )
 
 
-def missing_values(table_name: str, df: DataFrame) -> DataFrame:
-    """Missing (NULL) cells per column, with the table total on every row."""
-    cols = df.columns
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(cols)])
-    total = sum((F.col(f"m{i}") for i in range(len(cols))), F.lit(0))
-    counts = counts.withColumn("_total", total)
+def shape_from_counts(table_name: str, counts: DataFrame, n_columns: int) -> DataFrame:
+    return counts.select(
+        F.lit(table_name).alias("table_name"),
+        F.col("_rows").cast("bigint").alias("n_rows"),
+        F.lit(n_columns).cast("int").alias("n_columns"),
+    )
+
+
+def missing_from_counts(table_name: str, counts: DataFrame, columns) -> DataFrame:
+    columns = list(columns)
+    total = sum((F.col(f"m{i}") for i in range(len(columns))), F.lit(0))
     return struct_rows(
-        counts,
+        counts.withColumn("_total", total),
         [
             F.struct(
                 F.lit(table_name).alias("table_name"),
@@ -51,11 +53,25 @@ def missing_values(table_name: str, df: DataFrame) -> DataFrame:
                 F.col(f"m{i}").cast("bigint").alias("missing"),
                 F.col("_total").cast("bigint").alias("table_missing"),
             )
-            for i, c in enumerate(cols)
+            for i, c in enumerate(columns)
         ],
     )
 
 
+def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row and column counts of each named table."""
+    out = None
+    for name, df in tables.items():
+        part = shape_from_counts(name, df.agg(F.count(F.lit(1)).alias("_rows")), len(df.columns))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def missing_values(table_name: str, df: DataFrame) -> DataFrame:
+    """Missing (NULL) cells per column, with the table total on every row."""
+    return missing_from_counts(table_name, column_counts(df), df.columns)
+
+
 def column_info(df: DataFrame) -> DataFrame:
     """Position from 1, name, Spark type name and filled-cell count per column."""
     cols = df.schema.fields
@@ -358,11 +374,15 @@ def approx_distinct_counts(df: DataFrame, columns=None, rsd: float = 0.01) -> Da
     )
 
 
-def profile_report(df: DataFrame) -> DataFrame:
+def profile_report(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Per column: position, type, rows, filled and missing cells, distinct
-    values and whether it is constant (at most one distinct value)."""
+    values and whether it is constant (at most one distinct value).
+
+    ``counts`` may pass the table's :func:`column_counts` when the caller has
+    them already.
+    """
     fields = df.schema.fields
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(f.name).alias(f"n{i}") for i, f in enumerate(fields)])
+    counts = column_counts(df) if counts is None else counts
     info = struct_rows(
         counts,
         [
@@ -371,8 +391,8 @@ def profile_report(df: DataFrame) -> DataFrame:
                 F.lit(f.name).alias("column_name"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.col("_rows").cast("bigint").alias("n_rows"),
-                F.col(f"n{i}").cast("bigint").alias("non_missing"),
-                (F.col("_rows") - F.col(f"n{i}")).cast("bigint").alias("missing"),
+                (F.col("_rows") - F.col(f"m{i}")).cast("bigint").alias("non_missing"),
+                F.col(f"m{i}").cast("bigint").alias("missing"),
             )
             for i, f in enumerate(fields)
         ],

@@ -61,11 +61,23 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training column: position, type, filled, missing and distinct cells and
-    whether it is constant; also writes both tables' shapes and missing totals."""
+    whether it is constant; also writes both tables' shapes and missing totals.
+
+    One aggregate per table supplies the row count and every column's missing
+    cells for all three outputs."""
     root = state_root(spark, data_dir)
-    write_table(table_shape(spark, data_dir), f"{root}/profile/shape")
-    write_table(missing_values(spark, data_dir), f"{root}/profile/missing")
-    return profile.profile_report(tables.engine_runs(spark, data_dir))
+    counts = {name: profile.column_counts(df).persist() for name, df in _telemetry(spark, data_dir).items()}
+    frames = _telemetry(spark, data_dir)
+    shape = None
+    missing = None
+    for name, df in frames.items():
+        s = profile.shape_from_counts(name, counts[name], len(df.columns))
+        m = profile.missing_from_counts(name, counts[name], df.columns)
+        shape = s if shape is None else shape.unionByName(s)
+        missing = m if missing is None else missing.unionByName(m)
+    write_table(shape, f"{root}/profile/shape")
+    write_table(missing, f"{root}/profile/missing")
+    return profile.profile_report(frames["engine_runs"], counts["engine_runs"])
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
