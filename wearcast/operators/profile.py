@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,29 +134,27 @@ def describe_columns(df: DataFrame, columns=None) -> DataFrame:
 
 def _select_ranks(values: DataFrame, targets: list, buckets: int, max_collect: int, max_passes: int) -> dict:
     """Exact order statistics: the value of rank ``r`` (from 1, ascending) of
-    each column, for targets ``(column_name, r, lo, hi)``, where ``lo`` and
-    ``hi`` are the column's minimum and maximum.
-
-    Each pass histograms, per target, the values inside its bracket into
-    ``buckets`` equal-width buckets; a running sum over the small histogram
-    picks the bucket that holds the wanted rank, and the bracket shrinks to
-    that bucket's smallest and largest value. A bracket holding one distinct
-    value, or at most ``max_collect`` values, is resolved by collecting it.
+    a column, for each target ``(column_name, r, lo, hi)`` with a starting
+    bracket ``[lo, hi]``.
+
+    Each pass counts, per distinct bracket, the column's values below it,
+    above it and in ``buckets`` equal-width buckets inside it. A running sum
+    over that small histogram finds the bucket holding rank ``r`` and the
+    bracket shrinks to the smallest and largest value in it; if the rank lies
+    below or above the bracket, the outside bucket becomes the new bracket,
+    so a poor starting bracket only costs a pass. A bracket holding one
+    distinct value, or at most ``max_collect`` values, is resolved by
+    collecting it.
     """
     spark = values.sparkSession
-    state = {i: {"col": c, "r": r, "lo": lo, "hi": hi, "below": 0, "n": None} for i, (c, r, lo, hi) in enumerate(targets)}
+    state = {
+        i: {"col": c, "r": r, "lo": lo, "hi": hi, "below": None, "n": None} for i, (c, r, lo, hi) in enumerate(targets)
+    }
     result = {}
-    for i, t in list(state.items()):
-        if t["lo"] == t["hi"]:
-            result[i] = t["lo"]
-            del state[i]
     for _ in range(max_passes):
-        if not state:
-            break
         open_ = {i: t for i, t in state.items() if t["n"] is None or t["n"] > max_collect}
         if not open_:
             break
-        # Targets with the same bracket share one histogram.
         groups = {}
         for i, t in open_.items():
             groups.setdefault((t["col"], float(t["lo"]), float(t["hi"])), []).append(i)
@@ -167,15 +164,22 @@ def _select_ranks(values: DataFrame, targets: list, buckets: int, max_collect: i
             "_g int, column_name string, _lo double, _hi double",
         )
         wants = spark.createDataFrame(
-            [(g, i, int(open_[i]["r"] - open_[i]["below"])) for g, k in enumerate(keys) for i in groups[k]],
+            [(g, i, int(open_[i]["r"])) for g, k in enumerate(keys) for i in groups[k]],
             "_g int, _t int, _want long",
         )
-        inside = values.join(F.broadcast(brackets), "column_name").where(F.col("value").between(F.col("_lo"), F.col("_hi")))
-        bucket = F.least(
-            F.floor((F.col("value") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets), F.lit(buckets - 1)
-        ).cast("int")
-        hist = inside.groupBy("_g", bucket.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_n"), F.min("value").alias("_vlo"), F.max("value").alias("_vhi")
+        v, lo, hi = F.col("value"), F.col("_lo"), F.col("_hi")
+        inside = F.least(F.floor((v - lo) / (hi - lo) * buckets), F.lit(buckets - 1))
+        bucket = (
+            F.when(v < lo, F.lit(-1))
+            .when(v > hi, F.lit(buckets))
+            .when(hi > lo, inside)
+            .otherwise(F.lit(0))
+            .cast("int")
+        )
+        hist = (
+            values.join(F.broadcast(brackets), "column_name")
+            .groupBy("_g", bucket.alias("_b"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("value").alias("_vlo"), F.max("value").alias("_vhi"))
         )
         w = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
         hist = hist.withColumn("_cum", F.sum("_n").over(w))
@@ -184,7 +188,7 @@ def _select_ranks(values: DataFrame, targets: list, buckets: int, max_collect: i
         )
         for row in chosen.select("_t", "_n", "_cum", "_vlo", "_vhi").collect():
             t = state[row["_t"]]
-            t["below"] += row["_cum"] - row["_n"]
+            t["below"] = row["_cum"] - row["_n"]
             t["lo"], t["hi"], t["n"] = row["_vlo"], row["_vhi"], row["_n"]
             if t["lo"] == t["hi"]:
                 result[row["_t"]] = t["lo"]
@@ -214,15 +218,16 @@ def exact_quantiles(
     """Exact quantiles per column with linear interpolation: for sorted values
     ``v1..vn``, quantile ``p`` lies at position ``1 + p (n - 1)``.
 
-    Ranks are found by distributed selection (:func:`_select_ranks`): a few
-    passes over the cells, each shuffling only small histograms, so memory
-    does not grow with a column's distinct values. Columns without values
-    give NULL quantiles. ``stats`` may supply each column's (count, min, max)
+    Ranks are found by distributed selection (:func:`_select_ranks`) started
+    from approximate quantiles: a few passes over the cells (re-read, not
+    cached), each shuffling only small histograms, so memory does not grow
+    with a column's distinct values. Columns without values give NULL
+    quantiles. ``stats`` may supply each column's (count, min, max)
     of present values when the caller already has them.
     """
     columns = list(columns or df.columns)
     probs = list(probs)
-    values = long_values(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    values = long_values(df, columns)
     if stats is None:
         stats = {
             r["column_name"]: (r["n"], r["lo"], r["hi"])
@@ -230,19 +235,40 @@ def exact_quantiles(
                 F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
             ).collect()
         }
-    wanted = {}
+    ranks = {}
     for c in columns:
-        n, lo, hi = stats.get(c, (0, None, None))
+        n = stats.get(c, (0, None, None))[0]
         for p in probs:
             if n:
                 pos = 1 + p * (n - 1)
                 k = int(math.floor(pos))
-                for r in (k, min(k + 1, n)):
-                    wanted.setdefault((c, r), (lo, hi))
+                ranks.setdefault(c, set()).update({k, min(k + 1, n)})
+    # Starting brackets from approximate quantiles at each rank plus and minus
+    # twice their rank error; the selection corrects a bracket that misses.
+    accuracy = 10_000
+    slack = 2.0 / accuracy
+    probes = {
+        c: sorted({min(1.0, max(0.0, (r - 1) / max(1, stats[c][0] - 1) + d)) for r in rs for d in (-slack, slack)})
+        for c, rs in ranks.items()
+    }
+    wanted = {}
+    if probes:
+        approx = df.select(
+            *[
+                F.percentile_approx(normalize_zero(F.col(c).cast("double")), F.array(*[F.lit(q) for q in qs]), accuracy).alias(c)
+                for c, qs in probes.items()
+            ]
+        ).first()
+        for c, rs in ranks.items():
+            marks = dict(zip(probes[c], approx[c]))
+            for r in rs:
+                base = (r - 1) / max(1, stats[c][0] - 1)
+                lo = marks[min(1.0, max(0.0, base - slack))]
+                hi = marks[min(1.0, max(0.0, base + slack))]
+                wanted[(c, r)] = (lo, hi)
     keys = list(wanted)
     ranked = _select_ranks(values, [(c, r, *wanted[(c, r)]) for c, r in keys], buckets, max_collect, max_passes)
     by_rank = {keys[i]: v for i, v in ranked.items()}
-    values.unpersist()
     rows = []
     for c in columns:
         n = stats.get(c, (0, None, None))[0]
