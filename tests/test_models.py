@@ -96,3 +96,25 @@ def test_svr_stage_fits_in_a_pipeline_and_round_trips(spark):
     model.write().overwrite().save(path)
     c = PipelineModel.load(path).transform(held).select("predicted_rul").toPandas().predicted_rul.to_numpy()
     assert np.allclose(a, c)
+
+
+@pytest.mark.parametrize("name", ["linear", "svr", "random_forest", "boosted_trees"])
+def test_scoring_pipeline_reproduces_model_predictions(spark, sf0001, name):
+    from pyspark.ml import PipelineModel
+
+    from wearcast.operators.features import scale_features
+    from wearcast.plans.context import fitted
+    from wearcast.plans.scoring import scoring_pipeline
+    from wearcast.session import work_path
+    from wearcast.sources import tables
+
+    state = training_state(spark, sf0001)
+    model = fitted(spark, sf0001, name)
+    path = work_path(spark, "stage-tests", f"scoring-{name}")
+    scoring_pipeline(state, model).write().overwrite().save(path)
+    service = tables.service_cycles(spark, sf0001)
+    got = PipelineModel.load(path).transform(service).select("unit_number", "time_cycles", "received_at", "predicted_rul")
+    want = model.predict(scale_features(service, state)).select("unit_number", "time_cycles", "received_at", "predicted_rul")
+    a = got.toPandas().sort_values(["unit_number", "time_cycles", "received_at"]).predicted_rul.to_numpy()
+    b = want.toPandas().sort_values(["unit_number", "time_cycles", "received_at"]).predicted_rul.to_numpy()
+    assert np.allclose(a, b, equal_nan=True)

@@ -12,8 +12,13 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+
 from wearcast.operators import evaluate, features
-from wearcast.operators.models import PREDICTION
+from wearcast.operators.models import PREDICTION, LinearRul
+from wearcast.operators.stages import DeadSensorDropperModel, RangeScalerModel
+from wearcast.operators.svr import KernelSVRModel, KernelSvrRul
 from wearcast.plans.context import (
     CANDIDATES,
     chosen_name,
@@ -131,12 +136,49 @@ def best_model_name(board: DataFrame) -> tuple[str, int, float]:
     return row["model"], row["position"], row["rmse"]
 
 
+def scoring_pipeline(state, model) -> PipelineModel:
+    """One fitted pipeline that scores raw telemetry: drop the training
+    constants, scale with the training ranges, predict ``predicted_rul``."""
+    dropper = DeadSensorDropperModel()._set(inputCols=list(state.measurements), droppedCols=list(state.constants))
+    scaler = RangeScalerModel()._set(
+        inputCols=list(state.features),
+        lows=[float(state.ranges[f][0]) for f in state.features],
+        highs=[float(state.ranges[f][1]) for f in state.features],
+    )
+    if isinstance(model, LinearRul):
+        terms = " + ".join(f"({coef!r}) * `{f}`" for f, coef in model.coefficients.items())
+        head = [SQLTransformer(statement=f"SELECT *, {model.intercept!r} + {terms} AS {PREDICTION} FROM __THIS__")]
+    elif isinstance(model, KernelSvrRul):
+        svr_stage = KernelSVRModel()._set(
+            inputCols=list(model.features),
+            predictionCol=PREDICTION,
+            omega=model.omega.ravel().tolist(),
+            phase=model.phase.tolist(),
+            theta=model.theta.tolist(),
+            gamma=model.gamma,
+        )
+        head = [svr_stage]
+    else:
+        assembler = VectorAssembler(inputCols=list(model.features), outputCol="_features", handleInvalid="keep")
+        present = " AND ".join(f"`{f}` IS NOT NULL" for f in model.features)
+        head = [
+            assembler,
+            model.model.copy().setFeaturesCol("_features").setPredictionCol("_prediction"),
+            SQLTransformer(statement=f"SELECT *, CASE WHEN {present} THEN _prediction END AS {PREDICTION} FROM __THIS__"),
+        ]
+    return PipelineModel(stages=[dropper, scaler, *head])
+
+
 def save_best(spark: SparkSession, data_dir: str, board: DataFrame) -> str:
-    """Save the chosen fitted model next to the training state; return its name."""
+    """Save the chosen fitted model next to the training state, and as one
+    scoring pipeline; return its name."""
     name, position, score = best_model_name(board)
     root = state_root(spark, data_dir)
-    training_state(spark, data_dir).save(spark, root)
-    fitted(spark, data_dir, name).save(f"{root}/model/{name}", spark)
+    state = training_state(spark, data_dir)
+    state.save(spark, root)
+    model = fitted(spark, data_dir, name)
+    model.save(f"{root}/model/{name}", spark)
+    scoring_pipeline(state, model).write().overwrite().save(f"{root}/model/pipeline")
     meta = json.dumps({"model": name, "position": position, "rmse": score})
     spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/model/chosen")
     return name
