@@ -3,8 +3,8 @@
 The kernel compares words by the letter triples that they share in order, also with gaps,
 so an insult with letters put in, dots between or digits for letters still resembles the
 plain one. Landmark words (Nyström) span the machine, which is trained on words of labelled
-sentences: those that mark the toxic ones against those of clean ones. A document is as
-toxic as its most toxic word.
+sentences: those that mark the toxic ones against those of clean ones. The two most toxic words
+of a document decide.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def _triples(codes: np.ndarray, begin: np.ndarray):
     for j, k in _SHAPES:
         n = max(0, len(codes) - k)
         code = (wide[:n] << np.uint32(16)) | (wide[j : n + j] << np.uint32(8)) | wide[k : n + k]
-        bucket = (code * np.uint32(0x9E3779B1)) >> np.uint32(16)
+        bucket = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
         yield bucket.astype(np.int64), word[:n], word[:n] == word[k : n + k], DECAY ** (k - 2)
 
 
@@ -104,7 +104,7 @@ def word_scores(column: pa.Array, weights: np.ndarray, bias: float) -> tuple[np.
 
 
 class ToxicityModel:
-    """A margin per word, and the probability that follows from a document's largest one."""
+    """A margin per word, and the probability that follows from a document's two largest."""
 
     def __init__(self, words: pa.Array, toxic: np.ndarray, importance: np.ndarray, ridge: float = 1e-3):
         half = LANDMARKS // 2
@@ -126,29 +126,32 @@ class ToxicityModel:
                 break
             w = new
         self.weights, self.bias = (axes @ w[:-1]) @ landmarks, float(w[-1])
-        self.slope, self.middle = 1.0, 0.0
+        self.curve = np.array([1.0, 1.0, 0.0])
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """Largest margin of each text; -2 if it has no words."""
+        """The two largest margins of each text; -2 where it has no word."""
         scores, text = word_scores(texts, self.weights, self.bias)
-        out = np.full(len(texts), -2.0)
-        np.maximum.at(out, text, scores)
+        order = np.lexsort((-scores, text))
+        scores, text = scores[order], text[order]
+        rank = np.arange(len(text)) - np.searchsorted(text, text)
+        out = np.full((len(texts), 2), -2.0)
+        out[text[rank < 2], rank[rank < 2]] = scores[rank < 2]
         return out
 
     def calibrate(self, margins: np.ndarray, labels: np.ndarray) -> None:
-        """Fit the logistic curve from margin to probability."""
-        x, w = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+        """Fit the logistic curve from margins to probability."""
+        x, w = np.column_stack([margins, np.ones(len(margins))]), np.zeros(3)
         # A little shrinkage keeps the curve finite where margins part the labels.
-        shrink = 1e-3
+        shrink = 1e-2
         for _ in range(200):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            curve = x.T @ (x * (p * (1 - p))[:, None]) + shrink * np.eye(2)
+            curve = x.T @ (x * (p * (1 - p))[:, None]) + shrink * np.eye(3)
             step = np.linalg.solve(curve, x.T @ (p - labels) + shrink * w)
             w = w - step / max(1.0, np.linalg.norm(step))
-        self.slope, self.middle = float(w[0]), float(w[1])
+        self.curve = w
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.middle, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.margins(texts) @ self.curve[:2] + self.curve[2], -30, 30)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", training_docs: int = TRAINING_DOCS) -> ToxicityModel | None:
@@ -185,10 +188,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", train
 
     def measure(batches):
         for part in slices(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(model.margins(part.column("text"))), part.column("label")], ["margin", "label"])
+            first, second = model.margins(part.column("text")).T
+            yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(second), part.column("label")], ["first", "second", "label"])
 
-    measured = sample.mapInArrow(measure, "margin double, label int").toArrow()
-    model.calibrate(measured.column("margin").to_numpy(), measured.column("label").to_numpy())
+    measured = sample.mapInArrow(measure, "first double, second double, label int").toArrow()
+    first, second, label = (column.to_numpy() for column in measured.columns)
+    model.calibrate(np.column_stack([first, second]), label)
     return model
 
 
