@@ -78,7 +78,7 @@ def similar_line_groups(
         return lines.join(small_side(ids), "id").distinct().mapInArrow(lists, "id long, shingles array<int>")
 
     found = lines.mapInArrow(lambda batches: _bands(batches, shingle_bytes, bands, rows), "id long, bands array<long>")
-    return similar_groups(found.select(F.explode("bands").alias("band"), "id"), shingles, threshold, scratch)
+    return similar_groups(found, shingles, threshold, scratch)
 
 
 def drop_similar_lines(docs: DataFrame, **options) -> DataFrame:

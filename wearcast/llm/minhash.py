@@ -95,7 +95,7 @@ def near_duplicate_groups(
         return texts.join(small_side(ids), "id").distinct().mapInArrow(lists, "id long, shingles array<int>")
 
     found = texts.mapInArrow(lambda batches: _bands(batches, shingle_words, bands, rows), "id long, bands array<long>")
-    return similar_groups(found.select(F.explode("bands").alias("band"), "id"), shingles, threshold, scratch)
+    return similar_groups(found, shingles, threshold, scratch)
 
 
 def classify(docs: DataFrame, scratch: Scratch, **options) -> DataFrame:

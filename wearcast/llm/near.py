@@ -22,21 +22,24 @@ BLOCK = 256
 
 
 def similar_groups(
-    bands: DataFrame, shingles: Callable[[DataFrame], DataFrame], threshold: float, scratch: Scratch, block: int = BLOCK
+    signed: DataFrame, shingles: Callable[[DataFrame], DataFrame], threshold: float, scratch: Scratch, block: int = BLOCK
 ) -> DataFrame:
     """Smallest id of the group of each item that is similar to another: ``(id, root)``.
 
-    ``bands`` has a long ``band`` for each bucket an item falls in and the item's
-    long ``id``. ``shingles`` takes a table of ids and returns ``(id, shingles)`` with
+    ``signed`` has each item's long ``id`` and, in ``bands``, the array of buckets (longs) that
+    it falls in. ``shingles`` takes a table of ids and returns ``(id, shingles)`` with
     each item's distinct fingerprints. Two items that share a bucket are linked if
     the Jaccard similarity of their fingerprints is at least ``threshold``; groups are
     the connected components of all such links.
     """
+    signed = scratch.save(signed)
+    bands = signed.select(F.explode("bands").alias("band"), "id")
     buckets = scratch.save(
         bands.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n")).where("lo < hi")
     )
     crowded = small_side(buckets.where("n > 2"))
     members = scratch.save(bands.join(crowded, "band").select("band", "id", "lo", "hi").distinct())
+    scratch.remove(signed)
     pairs = scratch.save(
         buckets.select("lo", "hi")
         .union(members.select("lo", "id"))
