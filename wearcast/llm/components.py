@@ -12,8 +12,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Smallest id reachable from each linked id: ``(id, root)``, both long.
 
     ``links`` has long columns ``a`` and ``b``. This is union-find in rounds: every
-    id joins its smallest neighbour, then the links are contracted to the ids
-    joined to, until none is left; each round leaves at most about half the ids.
+    id joins its smallest neighbour, pointers are doubled until each id points to
+    the root of its tree, and the links are contracted to the roots, until none is
+    left. A round leaves at most half the ids, also of long chains.
     Minima are aggregated before the shuffle, and both sides of each join are
     written tables, so a hub with a third of all links is split by adaptive
     execution. No component is gathered anywhere. An empty graph gives no rows.
@@ -24,6 +25,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         joined = scratch.save(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), "a").alias("root")))
+        joined = _point_to_roots(joined, scratch)
         levels.append(joined)
         contracted = (
             links.join(joined.select(F.col("id").alias("a"), F.col("root").alias("_a")), "a")
@@ -45,3 +47,14 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         )
         scratch.remove(below, above)
     return roots
+
+
+def _point_to_roots(joined: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(id, root)`` with every pointer followed to its end."""
+    while True:
+        further = joined.select(F.col("id").alias("root"), F.col("root").alias("_further"))
+        moved = joined.join(further, "root")
+        if moved.where("_further <> root").isEmpty():
+            return joined
+        before, joined = joined, scratch.save(moved.select("id", F.col("_further").alias("root")))
+        scratch.remove(before)

@@ -64,12 +64,14 @@ class Items:
         return at[self.seed[spot] == hashes[at]]
 
     def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep the triples that are the rarest of some ``STRETCH`` neighbours."""
+        """Keep the triples that are the rarest of some ``STRETCH`` neighbours, among those
+        that the corpus has."""
         order = np.argsort(self.place)
-        frequency = np.array([counts.get(int(s), 0) for s in self.seed[order].view(np.int64)])
+        order = order[np.isin(self.seed[order].view(np.int64), np.array(list(counts), np.int64))]
+        frequency = np.array([counts[int(s)] for s in self.seed[order].view(np.int64)])
         item, keep = self.item[order], np.zeros(len(order), bool)
         begin = np.searchsorted(item, np.unique(item))
-        for start, end in zip(begin, np.append(begin[1:], len(item)), strict=True):
+        for start, end in zip(begin, np.append(begin, len(item))[1:], strict=True):
             for at in range(start, max(start + 1, end - STRETCH + 1)):
                 keep[at + np.argmin(frequency[at : min(end, at + STRETCH)])] = True
         order = order[keep]

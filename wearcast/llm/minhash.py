@@ -52,7 +52,7 @@ def signatures(hashes: np.ndarray, text: np.ndarray, weights: np.ndarray, n: int
 
 def band_hashes(signature: np.ndarray, bands: int) -> np.ndarray:
     """One signed 64-bit hash per band of a signature's registers."""
-    parts = signature.reshape(len(signature), bands, -1)
+    parts = signature.reshape(len(signature), bands, signature.shape[1] // bands)
     out = np.arange(1, bands + 1, dtype=np.uint64)[None, :].repeat(len(signature), 0)
     for k in range(parts.shape[2]):
         out = mix(out * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, k])
