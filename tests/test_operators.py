@@ -154,3 +154,12 @@ def test_error_by_life_band_matches_direct_computation(spark):
     assert got["over 120"]["n_units"] == 2 and math.isclose(got["over 120"]["mae"], (21 + 290) / 2)
     empty = evaluate.error_by_life_band(spark.createDataFrame([(10, 10.0)], "actual_rul long, predicted_rul double"))
     assert [r["n_units"] for r in empty.collect()] == [1, 0, 0, 0]
+
+
+def test_urgent_units_are_ranked_across_ranges(spark):
+    from wearcast.operators.monitor import urgent_units
+
+    rows = [(u, 100, p) for u, p in enumerate([3.0, -7.5, 3.0, 29.99, 30.0, 31.0, None, 3.01, -7.51])]
+    got = urgent_units(spark.createDataFrame(rows, "unit_number long, last_cycle long, predicted_rul double"))
+    expected = sorted((p, u) for u, _, p in rows if p is not None and p <= 30)
+    assert [(r.rank, r.unit_number) for r in got.orderBy("rank").collect()] == [(k, u) for k, (_, u) in enumerate(expected, 1)]

@@ -15,7 +15,7 @@ from wearcast.plans.context import fitted, training_state
 from wearcast.session import work_path
 from wearcast.sources import tables
 from wearcast.streaming import jobs
-from wearcast.streaming.feed import service_feed
+from wearcast.streaming.feed import service_feed, table_feed
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +92,39 @@ def test_rolling_points_and_live_monitor_equal_batch(spark, sf0001, feed):
     assert (merged.last_cycle == merged.time_cycles).all()
     assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(merged.predicted_rul, merged.predicted_rul_b))
     assert (merged.warning == (merged.predicted_rul <= 30)).all()
+
+
+def test_folder_of_part_files_streams_like_one_file(spark, sf0001, tmp_path):
+    service = spark.read.parquet(os.path.join(sf0001, "service_cycles.parquet"))
+    service.repartition(3).write.parquet(str(tmp_path / "service_cycles.parquet"))
+    one, many = (
+        jobs.last_reading(table_feed(spark, folder), work_path(spark, "stream-tests", uuid.uuid4().hex[:8]))
+        for folder in (sf0001, str(tmp_path))
+    )
+    assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        table_feed(spark, str(tmp_path / "service_cycles.parquet" / "nothing"))
+
+
+def test_weeks_late_readings_count_the_same_in_one_batch_and_in_many(spark, sf0001, tmp_path):
+    """Cycle 2 arrives ten days late, and cycle 1 is sent again after ten days."""
+    service = spark.read.parquet(os.path.join(sf0001, "service_cycles.parquet"))
+    first = service.where("T50 is not null").limit(1).drop("unit_number", "time_cycles", "received_at")
+    plan = [(1, 0), (3, 1), (4, 2), (5, 3), (1, 10), (2, 10), (6, 11)]
+    for k, (cycle, day) in enumerate(plan):
+        row = first.selectExpr("7L as unit_number", f"{cycle}L as time_cycles", "*", f"timestamp_ntz'2026-03-01' + interval {day} days as received_at")
+        row = row.withColumn("T50", row["T50"] + cycle).select(service.columns).toPandas()
+        path = str(tmp_path / f"service_cycles_{k}.parquet")
+        spark.createDataFrame(row, service.schema).coalesce(1).write.parquet(str(tmp_path / f"part{k}"))
+        written = next(f for f in os.listdir(tmp_path / f"part{k}") if f.endswith(".parquet"))
+        shutil.copy(str(tmp_path / f"part{k}" / written), path)
+        os.utime(path, (time.time() - 1000 + k, time.time() - 1000 + k))
+    state, model = training_state(spark, sf0001), fitted(spark, sf0001, "linear")
+    results = []
+    for files in (None, 1):
+        out = work_path(spark, "stream-tests", uuid.uuid4().hex[:8])
+        feed = service_feed(spark, str(tmp_path), max_files_per_trigger=files)
+        readings = sorted((r.time_cycles, r.received_at.day) for r in jobs.dedup_ingest(feed, out).collect())
+        assert readings == [(1, 1), (2, 11), (3, 2), (4, 3), (5, 4), (6, 12)]
+        results.append(sorted(map(tuple, jobs.rolling_points(feed, state, model, out).collect())))
+    assert len(results[0]) == 6 and results[0] == results[1]

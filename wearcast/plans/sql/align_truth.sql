@@ -1,4 +1,4 @@
--- Truth line i paired with the i-th smallest test unit of the same delivery.
+-- The i-th integer truth line paired with the i-th smallest test unit of the same delivery.
 WITH trimmed AS (
   SELECT file_name, line_no, regexp_extract(file_name, '^RUL_(.+)\.txt$', 1) AS delivery,
          regexp_replace(line, '^[\s\p{Z}\x0B\x85]+|[\s\p{Z}\x0B\x85]+$', '', 'g') AS v
@@ -7,7 +7,7 @@ WITH trimmed AS (
 ), truth AS (
   SELECT file_name, delivery, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS position,
          CASE WHEN regexp_matches(v, '^[+-]?[0-9]+$') THEN TRY_CAST(v AS BIGINT) END AS RUL
-  FROM trimmed WHERE v <> ''
+  FROM trimmed WHERE regexp_matches(v, '^[+-]?[0-9]+$')
 ), units AS (
   SELECT DISTINCT delivery,
          CASE WHEN regexp_matches(first_cell, '^[+-]?[0-9]+$') THEN TRY_CAST(first_cell AS BIGINT) END AS unit_number

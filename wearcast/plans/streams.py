@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.plans.context import fitted, state_root, training_state
 from wearcast.streaming import jobs
-from wearcast.streaming.feed import service_feed
+from wearcast.streaming.feed import table_feed
 
 
 def _out(spark: SparkSession, data_dir: str) -> str:
@@ -23,23 +23,23 @@ def _out(spark: SparkSession, data_dir: str) -> str:
 
 def service_feed_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a table holding each engine reading once."""
-    return jobs.dedup_ingest(service_feed(spark, data_dir), _out(spark, data_dir))
+    return jobs.dedup_ingest(table_feed(spark, data_dir), _out(spark, data_dir))
 
 
 def streaming_last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per engine, the reading of its highest cycle seen on the feed."""
-    return jobs.last_reading(service_feed(spark, data_dir), _out(spark, data_dir))
+    return jobs.last_reading(table_feed(spark, data_dir), _out(spark, data_dir))
 
 
 def streaming_rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling spread of least-squares predictions per point, from the feed."""
     state = training_state(spark, data_dir)
     model = fitted(spark, data_dir, "linear")
-    return jobs.rolling_points(service_feed(spark, data_dir), state, model, _out(spark, data_dir))
+    return jobs.rolling_points(table_feed(spark, data_dir), state, model, _out(spark, data_dir))
 
 
 def live_rul_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engine's latest predicted remaining life, spread and warning, live."""
     state = training_state(spark, data_dir)
     model = fitted(spark, data_dir, "linear")
-    return jobs.live_monitor(service_feed(spark, data_dir), state, model, _out(spark, data_dir))
+    return jobs.live_monitor(table_feed(spark, data_dir), state, model, _out(spark, data_dir))

@@ -31,6 +31,21 @@ def service_feed(
     return clean_measurements(reader.parquet(feed_dir))
 
 
+def table_feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the service table of a data folder: one file, several files named after
+    the table, or a folder of part files. A missing table is an error."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, FEED_GLOB))
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        raise FileNotFoundError(f"no files match {path}")
+    folders = [status.getPath().toString() for status in found if status.isDirectory()]
+    if not folders:
+        return service_feed(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    if len(found) > 1:
+        raise ValueError(f"{path} matches a folder and other entries; keep the table in one place")
+    return service_feed(spark, folders[0], "*", max_files_per_trigger)
+
+
 class ChangelogSink:
     """Idempotent keyed table written by ``foreachBatch``.
 

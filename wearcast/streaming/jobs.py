@@ -1,17 +1,14 @@
 """Streaming jobs over the service feed.
 
-- :func:`dedup_ingest` keeps each engine reading once, with its earliest
-  arrival, in an exactly-once Parquet table.
+- :func:`dedup_ingest` keeps each engine reading once, with its earliest arrival.
 - :func:`last_reading` keeps, per engine, the reading of its highest cycle.
-- :func:`rolling_points` and :func:`live_monitor` keep each engine's recent
-  predicted remaining life with its rolling spread, re-emitting the points
-  whose frames a late reading enters.
-
-Per-engine state lives in Spark's state store. Re-sent readings are
-recognised by (unit, cycle) for ``horizon`` of arrival time after a
-reading's first arrival; older state is pruned, so state stays bounded by the
-arrival rate rather than by an engine's whole history. The horizon must
-exceed the longest re-send or lateness delay of the feed.
+- :func:`rolling_points` and :func:`live_monitor` keep each reading's predicted
+  remaining life and derive rolling spreads from the stored points.
+
+State is a streaming aggregate per (unit, cycle) or per unit in Spark's state
+store. It never expires, so a reading that is re-sent or arrives late counts the
+same after ten minutes and after ten weeks, however the feed is cut into batches,
+and a hot engine's readings are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -21,147 +18,37 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wearcast.operators.features import TrainingState, scaled
 from wearcast.operators.models import PREDICTION, LinearRul
+from wearcast.operators.monitor import rolling_spread
 from wearcast.schema import CYCLE, DEFAULT_ROLLING_POINTS, DEFAULT_WARNING, RECEIVED, SERVICE_SCHEMA, UNIT
 from wearcast.streaming.feed import ChangelogSink, run_available
 
-DEFAULT_HORIZON = datetime.timedelta(days=7)
 SERVICE_COLUMNS = [f.name for f in SERVICE_SCHEMA.fields]
 DEDUP_COLUMNS = [UNIT, CYCLE, RECEIVED] + [c for c in SERVICE_COLUMNS if c not in (UNIT, CYCLE, RECEIVED)]
 
 
-def _micros(td: datetime.timedelta) -> int:
-    return int(td.total_seconds() * 1_000_000)
-
-
-def make_dedup(horizon_us: int, columns):
-    """Per-unit state function keeping the first arrival of each cycle."""
-    columns = list(columns)
-
-    def dedup(key, pdfs, state):
-        import numpy as np
-        import pandas as pd
-
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        arrival = pdf[RECEIVED_COL].values.astype("datetime64[us]").astype("int64")
-        pdf = pdf.assign(_t=arrival).sort_values([CYCLE_COL, "_t"], kind="mergesort")
-        pdf = pdf.drop_duplicates(CYCLE_COL, keep="first")
-        if state.exists:
-            seen_c = np.asarray(state.get[0], dtype="int64")
-            seen_t = np.asarray(state.get[1], dtype="int64")
-        else:
-            seen_c = np.zeros(0, dtype="int64")
-            seen_t = np.zeros(0, dtype="int64")
-        new = pdf[~pdf[CYCLE_COL].isin(seen_c)]
-        cycles = np.concatenate([seen_c, new[CYCLE_COL].to_numpy(dtype="int64")])
-        times = np.concatenate([seen_t, new["_t"].to_numpy(dtype="int64")])
-        latest = max(int(times.max()), int(pdf["_t"].max()))
-        keep = times >= latest - horizon_us
-        state.update((cycles[keep].tolist(), times[keep].tolist()))
-        if len(new):
-            yield new[columns]
-
-    RECEIVED_COL, CYCLE_COL = RECEIVED, CYCLE
-    return dedup
-
-
-def make_rolling(preceding: int, horizon_us: int, emit: str, threshold: float):
-    """Per-unit state function over (cycle, prediction) points.
-
-    ``emit="points"`` yields every point whose rolling spread changed in this
-    batch; ``emit="units"`` yields the unit's latest point with a prediction.
-    """
-    k = preceding
-
-    def spread(preds, j):
-        import numpy as np
-
-        w = preds[max(0, j - k) : j + 1]
-        w = w[~np.isnan(w)]
-        return float(np.std(w, ddof=1)) if len(w) >= 2 else None
-
-    def step(key, pdfs, state):
-        import numpy as np
-        import pandas as pd
-
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        arrival = pdf[RECEIVED_COL].values.astype("datetime64[us]").astype("int64")
-        pdf = pdf.assign(_t=arrival).sort_values([CYCLE_COL, "_t"], kind="mergesort")
-        pdf = pdf.drop_duplicates(CYCLE_COL, keep="first")
-        if state.exists:
-            c0 = np.asarray(state.get[0], dtype="int64")
-            p0 = np.asarray([np.nan if v is None else v for v in state.get[1]], dtype="float64")
-            t0 = np.asarray(state.get[2], dtype="int64")
-        else:
-            c0, p0, t0 = np.zeros(0, "int64"), np.zeros(0, "float64"), np.zeros(0, "int64")
-        new = pdf[~pdf[CYCLE_COL].isin(c0)]
-        if not len(new):
-            return
-        c = np.concatenate([c0, new[CYCLE_COL].to_numpy(dtype="int64")])
-        p = np.concatenate([p0, new[PRED_COL].to_numpy(dtype="float64", na_value=np.nan)])
-        t = np.concatenate([t0, new["_t"].to_numpy(dtype="int64")])
-        fresh = np.concatenate([np.zeros(len(c0), bool), np.ones(len(new), bool)])
-        order = np.argsort(c, kind="stable")
-        c, p, t, fresh = c[order], p[order], t[order], fresh[order]
-        unit = key[0]
-        if emit == "points":
-            touched = fresh.copy()
-            for s in range(1, k + 1):
-                touched[s:] |= fresh[:-s]
-            idx = np.nonzero(touched)[0]
-            rows = [(unit, int(c[j]), None if np.isnan(p[j]) else float(p[j]), spread(p, j)) for j in idx]
-            yield pd.DataFrame(rows, columns=[UNIT_COL, CYCLE_COL, PRED_COL, "rolling_std"])
-        else:
-            valid = np.nonzero(~np.isnan(p))[0]
-            if len(valid):
-                j = int(valid[-1])
-                yield pd.DataFrame(
-                    [(unit, int(c[j]), float(p[j]), spread(p, j), bool(p[j] <= threshold))],
-                    columns=[UNIT_COL, "last_cycle", PRED_COL, "rolling_std", "warning"],
-                )
-        latest = int(t.max())
-        recent = np.nonzero(t >= latest - horizon_us)[0]
-        keep_from = max(0, int(recent.min()) - k) if len(recent) else max(0, len(c) - (k + 1))
-        valid = np.nonzero(~np.isnan(p))[0]
-        if len(valid):
-            keep_from = min(keep_from, max(0, int(valid[-1]) - k))
-        sl = slice(keep_from, None)
-        state.update((c[sl].tolist(), [None if np.isnan(v) else float(v) for v in p[sl]], t[sl].tolist()))
-
-    UNIT_COL, CYCLE_COL, PRED_COL, RECEIVED_COL = UNIT, CYCLE, PREDICTION, RECEIVED
-    return step
-
-
 def _paths(out_root: str, name: str) -> tuple[str, str]:
     return os.path.join(out_root, name, "table"), os.path.join(out_root, name, "checkpoint")
 
 
-def dedup_ingest(feed: DataFrame, out_root: str, horizon=DEFAULT_HORIZON) -> DataFrame:
-    """Append each (unit, cycle) reading once, with its earliest arrival, to a
-    Parquet table; the file sink and checkpoint make the table exactly-once."""
-    spark = feed.sparkSession
-    table, checkpoint = _paths(out_root, "readings")
-    deduped = feed.groupBy(UNIT).applyInPandasWithState(
-        make_dedup(_micros(horizon), DEDUP_COLUMNS),
-        outputStructType=SERVICE_SCHEMA_ORDERED,
-        stateStructType="cycles array<bigint>, arrivals array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def _first_arrivals(feed: DataFrame, value_cols, out_root: str, name: str) -> DataFrame:
+    """The given columns of each (unit, cycle) as of its earliest arrival, kept by a
+    streaming aggregation in update mode and written to a keyed changelog."""
+    table, checkpoint = _paths(out_root, name)
+    first = feed.groupBy(UNIT, CYCLE).agg(F.min_by(F.struct(*value_cols), RECEIVED).alias("_r"))
+    flat = first.select(UNIT, CYCLE, *[F.col(f"_r.{c}").alias(c) for c in value_cols])
+    sink = ChangelogSink(table, [UNIT, CYCLE])
     run_available(
-        deduped.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink.write)
     )
-    return spark.read.schema(SERVICE_SCHEMA_ORDERED).parquet(table)
+    return sink.latest(feed.sparkSession, [UNIT, CYCLE, *value_cols])
+
+
+def dedup_ingest(feed: DataFrame, out_root: str) -> DataFrame:
+    """Each (unit, cycle) reading once, with its earliest arrival."""
+    return _first_arrivals(feed, DEDUP_COLUMNS[2:], out_root, "readings")
 
 
 def last_reading(feed: DataFrame, out_root: str) -> DataFrame:
@@ -189,26 +76,11 @@ def scored_feed(feed: DataFrame, state: TrainingState, model: LinearRul) -> Data
 
 
 def rolling_points(
-    feed: DataFrame,
-    state: TrainingState,
-    model: LinearRul,
-    out_root: str,
-    window: int = DEFAULT_ROLLING_POINTS,
-    horizon=DEFAULT_HORIZON,
+    feed: DataFrame, state: TrainingState, model: LinearRul, out_root: str, window: int = DEFAULT_ROLLING_POINTS
 ) -> DataFrame:
-    """Rolling spread per point, updated when late readings enter a frame."""
-    spark = feed.sparkSession
-    table, checkpoint = _paths(out_root, "rolling_points")
-    out = scored_feed(feed, state, model).groupBy(UNIT).applyInPandasWithState(
-        make_rolling(window - 1, _micros(horizon), "points", DEFAULT_WARNING),
-        outputStructType=f"{UNIT} bigint, {CYCLE} bigint, {PREDICTION} double, rolling_std double",
-        stateStructType="cycles array<bigint>, preds array<double>, arrivals array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    sink = ChangelogSink(table, [UNIT, CYCLE])
-    run_available(out.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink.write))
-    return sink.latest(spark, [UNIT, CYCLE, PREDICTION, "rolling_std"])
+    """Prediction and rolling spread of every point that the feed has brought."""
+    points = _first_arrivals(scored_feed(feed, state, model), [PREDICTION], out_root, "points")
+    return rolling_spread(points, window).select(UNIT, CYCLE, PREDICTION, "rolling_std")
 
 
 def live_monitor(
@@ -218,28 +90,12 @@ def live_monitor(
     out_root: str,
     window: int = DEFAULT_ROLLING_POINTS,
     threshold: float = DEFAULT_WARNING,
-    horizon=DEFAULT_HORIZON,
 ) -> DataFrame:
     """Each unit's latest predicted remaining life, rolling spread and warning."""
-    spark = feed.sparkSession
-    table, checkpoint = _paths(out_root, "live_monitor")
-    out = scored_feed(feed, state, model).groupBy(UNIT).applyInPandasWithState(
-        make_rolling(window - 1, _micros(horizon), "units", threshold),
-        outputStructType=f"{UNIT} bigint, last_cycle bigint, {PREDICTION} double, rolling_std double, warning boolean",
-        stateStructType="cycles array<bigint>, preds array<double>, arrivals array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    points = rolling_points(feed, state, model, os.path.join(out_root, "live"), window)
+    latest = points.where(F.col(PREDICTION).isNotNull()).groupBy(UNIT).agg(
+        F.max(CYCLE).alias("last_cycle"),
+        F.max_by(PREDICTION, CYCLE).alias(PREDICTION),
+        F.max_by("rolling_std", CYCLE).alias("rolling_std"),
     )
-    sink = ChangelogSink(table, [UNIT])
-    run_available(out.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink.write))
-    return sink.latest(spark, [UNIT, "last_cycle", PREDICTION, "rolling_std", "warning"])
-
-
-def _ordered_schema():
-    from pyspark.sql import types as T
-
-    by_name = {f.name: f for f in SERVICE_SCHEMA.fields}
-    return T.StructType([by_name[c] for c in DEDUP_COLUMNS])
-
-
-SERVICE_SCHEMA_ORDERED = _ordered_schema()
+    return latest.withColumn("warning", F.col(PREDICTION) <= F.lit(threshold))
