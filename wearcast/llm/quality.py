@@ -73,7 +73,8 @@ class AttentionModel:
         for step in range(1, steps + 1):
             for k, g in self._gradients(rows, bag, labels).items():
                 m, v = moments[k]
-                m += 0.1 * (g + 1e-4 * self.w[k] - m)
+                g = g + 1e-4 * self.w[k]
+                m += 0.1 * (g - m)
                 v += 0.01 * (g**2 - v)
                 self.w[k] -= 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
 
