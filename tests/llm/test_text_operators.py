@@ -11,6 +11,7 @@ from wearcast.llm import decontaminate, lines, minhash, mixing, pii, substrings
 from wearcast.llm.components import connected_components
 from wearcast.llm.near import similar_groups
 from wearcast.llm.scratch import Scratch
+from wearcast.llm.words import char_shingles, fingerprint_lists
 
 SCHEMA = "doc_id long, text string, source string, id string, band int, n_words string"
 
@@ -74,6 +75,11 @@ def test_crowded_bucket_loses_no_link(spark):
     features = spark.createDataFrame(list(items.items()), "id long, shingles array<int>")
     found = similar_groups(signed, lambda ids: features.join(ids, "id"), 0.8, Scratch(spark), block=7)
     assert {r.id: r.root for r in found.collect()} == {k: 0 for k in items}
+    texts = [(k, "".join(chr(33 + x) for x in places)) for k, places in items.items()]
+    texts = spark.createDataFrame(texts, "id long, line string")
+    letters = lambda column: fingerprint_lists(*char_shingles(column, 1), len(column))
+    found = similar_groups(signed, lambda ids: texts.join(ids, "id"), 0.8, Scratch(spark), letters, block=7)
+    assert {r.id: r.root for r in found.collect()} == {k: 0 for k in items}
 
 
 def test_near_duplicates_match_all_pairs(spark):

@@ -67,18 +67,14 @@ def similar_line_groups(
     ``id`` is ``xxhash64`` of the line."""
     lines = _lines(docs).select("id", "line")
 
-    def shingles(ids: DataFrame) -> DataFrame:
-        def lists(batches):
-            for part in slices(batches, "line"):
-                hashes, text = char_shingles(part.column("line"), shingle_bytes)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), fingerprint_lists(hashes, text, part.num_rows)], ["id", "shingles"]
-                )
+    def contents(ids: DataFrame) -> DataFrame:
+        return lines.join(small_side(ids), "id").distinct().toDF("id", "content")
 
-        return lines.join(small_side(ids), "id").distinct().mapInArrow(lists, "id long, shingles array<int>")
+    def fingerprints(column: pa.Array) -> pa.ListArray:
+        return fingerprint_lists(*char_shingles(column, shingle_bytes), len(column))
 
     found = lines.mapInArrow(lambda batches: _bands(batches, shingle_bytes, bands, rows), "id long, bands array<long>")
-    return similar_groups(found, shingles, threshold, scratch)
+    return similar_groups(found, contents, threshold, scratch, fingerprints)
 
 
 def drop_similar_lines(docs: DataFrame, **options) -> DataFrame:

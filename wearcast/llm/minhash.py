@@ -84,18 +84,18 @@ def near_duplicate_groups(
     ``id`` is ``xxhash64`` of the text (null counts as empty)."""
     texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
 
-    def shingles(ids: DataFrame) -> DataFrame:
+    def contents(ids: DataFrame) -> DataFrame:
         def lists(batches):
             for part in slices(batches):
                 hashes, text = word_shingles(part.column("text"), shingle_words)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), fingerprint_lists(hashes, text, part.num_rows)], ["id", "shingles"]
+                    [part.column("id"), fingerprint_lists(hashes, text, part.num_rows)], ["id", "content"]
                 )
 
-        return texts.join(small_side(ids), "id").distinct().mapInArrow(lists, "id long, shingles array<int>")
+        return texts.join(small_side(ids), "id").distinct().mapInArrow(lists, "id long, content array<int>")
 
     found = texts.mapInArrow(lambda batches: _bands(batches, shingle_words, bands, rows), "id long, bands array<long>")
-    return similar_groups(found, shingles, threshold, scratch)
+    return similar_groups(found, contents, threshold, scratch)
 
 
 def classify(docs: DataFrame, scratch: Scratch, **options) -> DataFrame:

@@ -17,20 +17,27 @@ from pyspark.sql import functions as F
 
 from wearcast.llm.components import connected_components
 from wearcast.llm.scratch import Scratch, small_side
+from wearcast.llm.words import slices
 
 BLOCK = 256
 
 
 def similar_groups(
-    signed: DataFrame, shingles: Callable[[DataFrame], DataFrame], threshold: float, scratch: Scratch, block: int = BLOCK
+    signed: DataFrame,
+    contents: Callable[[DataFrame], DataFrame],
+    threshold: float,
+    scratch: Scratch,
+    fingerprints: Callable[[pa.Array], pa.ListArray] | None = None,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Smallest id of the group of each item that is similar to another: ``(id, root)``.
 
     ``signed`` has each item's long ``id`` and, in ``bands``, the array of buckets (longs) that
-    it falls in. ``shingles`` takes a table of ids and returns ``(id, shingles)`` with
-    each item's distinct fingerprints. Two items that share a bucket are linked if
-    the Jaccard similarity of their fingerprints is at least ``threshold``; groups are
-    the connected components of all such links.
+    it falls in. ``contents`` takes a table of ids and returns ``(id, content)``. A content is
+    the list of the item's distinct fingerprints, or a text that ``fingerprints`` turns into
+    that list; short texts take less room than their lists. Two items that share a
+    bucket are linked if the Jaccard similarity of their fingerprints is at least
+    ``threshold``; groups are the connected components of all such links.
     """
     signed = scratch.save(signed)
     bands = signed.select(F.explode("bands").alias("band"), "id")
@@ -49,26 +56,53 @@ def similar_groups(
         .distinct()
     )
     ids = scratch.save(pairs.select("a").union(pairs.select("b")).union(members.select("id")).toDF("id").distinct())
-    features = scratch.save(shingles(ids))
-    one, other = features.toDF("a", "_a"), features.toDF("b", "_b")
-    common = F.size(F.array_intersect("_a", "_b"))
-    links = scratch.save(
-        pairs.join(one, "a")
-        .join(other, "b")
-        .withColumn("_n", common)
-        .where(F.col("_n") >= F.lit(threshold) * (F.size("_a") + F.size("_b") - F.col("_n")))
-        .select("a", "b")
-    )
+    features = scratch.save(contents(ids).toDF("id", "content"))
+    both = pairs.join(features.toDF("a", "_a"), "a").join(features.toDF("b", "_b"), "b")
+    links = scratch.save(_similar_pairs(both, threshold, fingerprints))
     roots = connected_components(links, scratch)
-    missed = scratch.save(_missed_links(members, roots, features, threshold, block, scratch))
+    missed = scratch.save(_missed_links(members, roots, features, threshold, fingerprints, block, scratch))
     if not missed.isEmpty():
         roots = connected_components(roots.toDF("a", "b").union(missed), scratch)
     scratch.remove(buckets, members, pairs, ids, features, links, missed)
     return roots
 
 
+def _similar_pairs(
+    both: DataFrame, threshold: float, fingerprints: Callable[[pa.Array], pa.ListArray] | None
+) -> DataFrame:
+    """The pairs ``(a, b)`` whose contents ``_a`` and ``_b`` are similar."""
+    if fingerprints is None:
+        counted = both.withColumn("_n", F.size(F.array_intersect("_a", "_b")))
+        alike = F.col("_n") >= F.lit(threshold) * (F.size("_a") + F.size("_b") - F.col("_n"))
+        return counted.where(alike).select("a", "b")
+
+    def similar(batches):
+        for part in slices(batches, "_a"):
+            one, other = (_row_keys(fingerprints(part.column(c))) for c in ("_a", "_b"))
+            keys = np.sort(np.concatenate([one, other]), kind="stable")
+            common, first, second = (
+                np.bincount((k >> np.uint64(32)).astype(np.int64), minlength=part.num_rows)
+                for k in (keys[1:][keys[1:] == keys[:-1]], one, other)
+            )
+            yield part.select(["a", "b"]).filter(pa.array(common >= threshold * (first + second - common)))
+
+    return both.select("a", "b", "_a", "_b").mapInArrow(similar, "a long, b long")
+
+
+def _row_keys(lists: pa.ListArray) -> np.ndarray:
+    """Row number (upper half) and fingerprint (lower half) of every list element."""
+    row = np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(lists.offsets.to_numpy()))
+    return (row << np.uint64(32)) | lists.flatten().to_numpy().view(np.uint32)
+
+
 def _missed_links(
-    members: DataFrame, roots: DataFrame, features: DataFrame, threshold: float, block: int, scratch: Scratch
+    members: DataFrame,
+    roots: DataFrame,
+    features: DataFrame,
+    threshold: float,
+    fingerprints: Callable[[pa.Array], pa.ListArray] | None,
+    block: int,
+    scratch: Scratch,
 ) -> DataFrame:
     """Links between different groups inside crowded buckets, as pairs of group roots."""
     placed = scratch.save(
@@ -92,14 +126,16 @@ def _missed_links(
         .select("id", "root", F.explode(tiles).alias("_t"), "band")
         .select("id", "root", F.xxhash64("band", "_t.i", "_t.j").alias("tile"))
         .join(features, "id")
-        .select("tile", "root", "shingles")
+        .select("tile", "root", "content")
         .repartition("tile")
         .sortWithinPartitions("tile")
     )
 
     def link(batches):
         for tile in by_tile(batches):
-            found = _similar_roots(tile.column("root").to_numpy(), tile.column("shingles"), threshold)
+            content = tile.column("content").combine_chunks()
+            shingles = content if fingerprints is None else fingerprints(content)
+            found = _similar_roots(tile.column("root").to_numpy(), shingles, threshold)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b"])
 
     return dealt.mapInArrow(link, "a long, b long").distinct()
@@ -122,11 +158,10 @@ def by_tile(batches):
         yield rest
 
 
-def _similar_roots(roots: np.ndarray, shingles: pa.ChunkedArray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _similar_roots(roots: np.ndarray, shingles: pa.ListArray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of different roots with at least one similar pair of items."""
     if len(np.unique(roots)) < 2:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    shingles = shingles.combine_chunks()
     sizes = np.diff(shingles.offsets.to_numpy())
     row = np.repeat(np.arange(len(roots)), sizes)
     values, column = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
