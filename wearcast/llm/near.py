@@ -78,7 +78,7 @@ def _similar_pairs(
 
     def similar(batches):
         for part in slices(batches, "_a"):
-            one, other = (_row_keys(fingerprints(part.column(c))) for c in ("_a", "_b"))
+            one, other = (_row_keys(_lists_by_id(part.column(c), part.column(f"_{c}"), fingerprints)) for c in ("a", "b"))
             keys = np.sort(np.concatenate([one, other]), kind="stable")
             common, first, second = (
                 np.bincount((k >> np.uint64(32)).astype(np.int64), minlength=part.num_rows)
@@ -89,6 +89,12 @@ def _similar_pairs(
     return both.select("a", "b", "_a", "_b").mapInArrow(similar, "a long, b long")
 
 
+def _lists_by_id(ids: pa.Array, content: pa.Array, fingerprints: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Fingerprints of each row's content, worked out once for each id."""
+    _, first, place = np.unique(ids.to_numpy(), return_index=True, return_inverse=True)
+    return fingerprints(content.take(pa.array(first))).take(pa.array(place))
+
+
 def _row_keys(lists: pa.ListArray) -> np.ndarray:
     """Row number (upper half) and fingerprint (lower half) of every list element."""
     row = np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(lists.offsets.to_numpy()))

@@ -94,8 +94,10 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 def window_hashes(values: np.ndarray, group: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the ``size`` values from each position on, and whether they lie in one group."""
     n = max(0, len(values) - size + 1)
-    starts = np.arange(n)
-    return span_hashes(values, starts, starts + size), group[:n] == group[size - 1 :][:n]
+    up, down = powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=sums[1:])
+    return mix((sums[size:] - sums[:n]) * down[:n]), group[:n] == group[size - 1 :][:n]
 
 
 def word_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +124,17 @@ def char_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([hashes[whole], rest]), np.concatenate([text[: len(hashes)][whole], short])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting is many times faster here than the hash
+    table that ``np.unique`` builds."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    first[1:] = values[1:] != values[:-1]
+    return values[first]
+
+
 def fingerprint_lists(hashes: np.ndarray, text: np.ndarray, n: int) -> pa.Array:
     """Per text, its distinct shingles as a sorted list of 32-bit fingerprints."""
-    keys = np.unique((text.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
+    keys = distinct((text.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
     offsets = np.searchsorted(keys, np.arange(n + 1, dtype=np.uint64) << np.uint64(32)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))
