@@ -91,8 +91,11 @@ def drop_similar_lines(docs: DataFrame, **options) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "pos", "row")
     placed = _lines(docs).select("id", place.alias("place")).join(groups, "id", "left")
     placed = scratch.save(placed.select(F.coalesce("root", "id").alias("root"), "place"))
-    first = placed.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    gone = placed.join(small_side(scratch.save(first)), "root").where("place <> first")
+    # Most lines stand alone; a plain count finds them before places, which need a sort, are compared.
+    shared = scratch.save(placed.groupBy("root").agg(F.count("*").alias("n")).where("n > 1").select("root"))
+    repeated = placed.join(small_side(shared), "root")
+    first = scratch.save(repeated.groupBy("root").agg(F.min("place").alias("first")))
+    gone = placed.join(small_side(first), "root").where("place <> first")
     removed = gone.groupBy(F.col("place.doc_id").alias("_llm_doc"), F.col("place.row").alias("_llm_row")).agg(
         F.collect_set("place.pos").alias("_llm_gone")
     )

@@ -170,7 +170,11 @@ def _similar_roots(roots: np.ndarray, shingles: pa.ListArray, threshold: float)
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     sizes = np.diff(shingles.offsets.to_numpy())
     row = np.repeat(np.arange(len(roots)), sizes)
-    values, column = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+    _, column, counts = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # Only fingerprints of two or more items add to what items have in common.
+    shared = counts > 1
+    values = np.flatnonzero(shared)
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     common = np.zeros((len(roots), len(roots)), np.float32)
