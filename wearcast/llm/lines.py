@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wearcast.llm.minhash import band_hashes
 from wearcast.llm.near import similar_groups
 from wearcast.llm.scratch import Scratch, small_side
-from wearcast.llm.words import char_shingles, fingerprint_lists, slices
+from wearcast.llm.words import CACHED_BYTES, char_shingles, fingerprint_lists, first_rows, slices
 
 SHINGLE_BYTES = 6
 THRESHOLD = 0.8
@@ -38,9 +38,7 @@ def signatures(hashes: np.ndarray, text: np.ndarray, n: int, registers: int) ->
 
 
 def _bands(batches, shingle_bytes: int, bands: int, rows: int):
-    for part in slices(batches, "line"):
-        _, first = np.unique(part.column("id").to_numpy(), return_index=True)
-        part = part.take(pa.array(first))
+    for part in slices(map(first_rows, batches), "line", CACHED_BYTES):
         hashes, text = char_shingles(part.column("line"), shingle_bytes)
         values = band_hashes(signatures(hashes, text, part.num_rows, bands * rows), bands)
         offsets = np.arange(len(values) + 1, dtype=np.int32) * bands

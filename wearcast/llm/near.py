@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wearcast.llm.components import connected_components
 from wearcast.llm.scratch import Scratch, small_side
-from wearcast.llm.words import slices
+from wearcast.llm.words import CACHED_BYTES, mix, slices
 
 BLOCK = 256
 
@@ -77,7 +77,7 @@ def _similar_pairs(
         return counted.where(alike).select("a", "b")
 
     def similar(batches):
-        for part in slices(batches, "_a"):
+        for part in slices(batches, "_a", CACHED_BYTES):
             one, other = (_row_keys(_lists_by_id(part.column(c), part.column(f"_{c}"), fingerprints)) for c in ("a", "b"))
             keys = np.sort(np.concatenate([one, other]), kind="stable")
             common, first, second = (
@@ -116,8 +116,16 @@ def _missed_links(
     )
     apart = (
         placed.groupBy("band")
-        .agg(F.min("root").alias("_lo"), F.max("root").alias("_hi"), F.count("*").alias("_n"))
+        .agg(
+            F.min("root").alias("_lo"),
+            F.max("root").alias("_hi"),
+            F.count("*").alias("_n"),
+            F.bit_xor(F.xxhash64("id")).alias("_members"),
+        )
         .where("_lo < _hi and _n > 3")
+        # Similar items often meet in several buckets; equal buckets are compared once.
+        .groupBy("_lo", "_hi", "_n", "_members")
+        .agg(F.min("band").alias("band"))
         .select("band", F.ceil(F.col("_n") / block).cast("int").alias("_blocks"))
     )
     apart = scratch.save(apart)
@@ -169,22 +177,29 @@ def _similar_roots(roots: np.ndarray, shingles: pa.ListArray, threshold: float)
     if len(np.unique(roots)) < 2:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     sizes = np.diff(shingles.offsets.to_numpy())
-    row = np.repeat(np.arange(len(roots)), sizes)
-    _, column, counts = np.unique(shingles.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    # Only fingerprints of two or more items add to what items have in common.
-    shared = counts > 1
-    values = np.flatnonzero(shared)
-    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
+    row = np.repeat(np.arange(len(roots), dtype=np.uint64), sizes)
+    keys = np.sort((shingles.flatten().to_numpy().view(np.uint32).astype(np.uint64) << np.uint64(32)) | row)
+    row, value = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), keys >> np.uint64(32)
+    begin = np.flatnonzero(np.append(True, value[1:] != value[:-1])[: len(value)])
+    if not len(begin):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    # Only fingerprints found under two or more roots add to what different groups have in common.
+    shared = np.flatnonzero(np.minimum.reduceat(roots[row], begin) < np.maximum.reduceat(roots[row], begin))
+    # Fingerprints that the same items hold make one column with a weight.
+    holders = np.bitwise_xor.reduceat(mix(row.astype(np.uint64) + np.uint64(1)), begin)[shared]
+    _, values, weight = np.unique(holders, return_index=True, return_counts=True)
+    values = shared[values]
+    held_by = np.diff(np.append(begin, len(row)))[values]
+    column = np.repeat(np.arange(len(values)), held_by)
+    row = row[np.arange(len(column)) + np.repeat(begin[values] - np.cumsum(held_by) + held_by, held_by)]
     common = np.zeros((len(roots), len(roots)), np.float32)
     width = 4096
     for start in range(0, len(values), width):
         lo, hi = np.searchsorted(column, [start, start + width])
         held = np.zeros((len(roots), min(width, len(values) - start)), np.float32)
         held[row[lo:hi], column[lo:hi] - start] = 1
-        common += held @ held.T
-    alike = common >= threshold * (sizes[:, None] + sizes[None, :] - common)
+        common += (held * weight[start : start + width].astype(np.float32)) @ held.T
+    alike = (common > 0) & (common >= threshold * (sizes[:, None] + sizes[None, :] - common))
     i, j = np.nonzero(alike & (roots[:, None] < roots[None, :]))
     found = np.unique(np.stack([roots[i], roots[j]], axis=1), axis=0)
     return np.ascontiguousarray(found[:, 0]), np.ascontiguousarray(found[:, 1])

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
+# Arrays over a slice of this size stay in a core's cache.
+CACHED_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -52,6 +54,12 @@ def slices(batches, column: str = "text", limit: int = SLICE_BYTES):
             start = end
 
 
+def first_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The first row of every ``id`` in a batch."""
+    _, first = np.unique(batch.column("id").to_numpy(), return_index=True)
+    return batch if len(first) == batch.num_rows else batch.take(pa.array(np.sort(first)))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the offset of each text in them; null counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -113,15 +121,22 @@ def word_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def char_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text index of every window of ``size`` bytes; a shorter text gives one
-    shingle of all its bytes, an empty one none."""
+    """Hash and text index of every window of ``size`` bytes (at most 8); a shorter text
+    gives one shingle of all its bytes, an empty one none."""
     data, offsets = text_bytes(column)
-    text = np.repeat(np.arange(len(column)), np.diff(offsets))
-    hashes, whole = window_hashes(_BYTE[data], text, size)
     lengths = np.diff(offsets)
+    # The eight bytes from each position on, read as one number.
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    ahead = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    inside = np.ones(len(data), bool)
+    for k in range(1, size):
+        inside[offsets[1:][lengths >= k] - k] = False
     short = np.flatnonzero((lengths > 0) & (lengths < size))
-    rest = span_hashes(_BYTE[data], offsets[short], offsets[short] + lengths[short])
-    return np.concatenate([hashes[whole], rest]), np.concatenate([text[: len(hashes)][whole], short])
+    whole = mix((ahead[inside] << np.uint64(64 - 8 * size)) + np.uint64(size))
+    rest = mix((ahead[offsets[short]] << (64 - 8 * lengths[short]).astype(np.uint64)) + lengths[short].astype(np.uint64))
+    return np.concatenate([whole, rest]), np.concatenate(
+        [np.repeat(np.arange(len(column)), np.maximum(lengths - size + 1, 0)), short]
+    )
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
