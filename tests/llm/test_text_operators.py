@@ -164,6 +164,26 @@ def test_edited_benchmark_items_are_found(spark, odd_docs):
     assert decontaminate.drop_contaminated(odd_docs, benchmark).count() == 9
 
 
+def test_edited_copies_beside_exact_ones_are_found(spark):
+    draw = random.Random(6)
+    item = ["".join(draw.choice("abcdefghijkl") for _ in range(5)) for _ in range(40)]
+    # Every fifth word is replaced for the test; the exact copies have the triples that this breaks.
+    edited = " ".join("other" if k % 5 == 2 else word for k, word in enumerate(item))
+    docs = table(spark, [" ".join(item), edited, "before " + " ".join(item), "none of it"])
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontaminate.benchmark_copies(docs, benchmark).collect()}
+    assert found == {0: 1.0, 1: 0.7, 2: 1.0}
+
+
+def test_seeds_in_parts_find_the_same(monkeypatch):
+    texts = pa.array(["a b c d e f g h", "c d e f x y z", "a b c d e f g h"])
+    items, docs = decontaminate.Items([0, 1, 2], texts), pa.RecordBatch.from_arrays([texts], ["text"])
+    whole = {tuple(row) for row in decontaminate._matches(docs, items, 0.5)}
+    monkeypatch.setattr(decontaminate, "SHARED_SEEDS", 2)
+    assert {tuple(row) for row in decontaminate._matches(docs, items, 0.5)} == whole
+    assert {(0, 0), (0, 2), (1, 1), (2, 0), (2, 2)} <= {row[:2] for row in whole}
+
+
 def test_alignment_score():
     a, b = np.array([[5, 6, 7, 8]], np.uint64), np.array([[9, 5, 6, 3, 7, 8, 1]], np.uint64)
     assert decontaminate.align(a, b)[0] == 7

@@ -1,10 +1,10 @@
 """Documents that contain test items, also paraphrased or edited.
 
-Word triples of the test items are counted over the whole corpus, and in every stretch
-of an item the rarest one becomes a seed. Where a document shares a seed with an item,
-the passage around it is aligned with the item by Smith-Waterman, and the share of the
-best possible score tells whether it is a copy. Rarity is relative within an item, so an
-item that leaked into many documents keeps its seeds.
+Every word triple of a test item is a seed, however often the corpus has it: an item that
+leaked into many documents makes its own triples common. Where a document shares a seed
+with an item, the passage around it is aligned with the item by Smith-Waterman, and the
+share of the best possible score tells whether it is a copy. Passages that hold too few of
+the item's words to reach the least score are not aligned.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from wearcast.llm.scratch import Scratch, small_side
 from wearcast.llm.words import slices, text_bytes, window_hashes, word_hashes
 
 SEED_WORDS = 3
-STRETCH = 6
 THRESHOLD = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Words of test items that are searched for at once (some 100 MB a task); more items take further passes.
 ITEM_WORDS = 2_000_000
+# Shared seeds of documents and items that are held at once.
+SHARED_SEEDS = 1_000_000
 
 # ASCII letters in lower case, ASCII punctuation as spaces.
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -47,9 +48,6 @@ class Items:
         hashes, whole = window_hashes(self.words, item, max(size, 1))
         self.place = np.flatnonzero(whole)
         self.item, self.seed = item[self.place], hashes[self.place]
-        self._sort()
-
-    def _sort(self) -> None:
         order = np.argsort(self.seed, kind="stable")
         self.place, self.item, self.seed = self.place[order], self.item[order], self.seed[order]
         self.known = np.zeros(1 << 24, bool)
@@ -63,21 +61,6 @@ class Items:
         spot = np.minimum(np.searchsorted(self.seed, hashes[at]), len(self.seed) - 1)
         return at[self.seed[spot] == hashes[at]]
 
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep the triples that are the rarest of some ``STRETCH`` neighbours, among those
-        that the corpus has."""
-        order = np.argsort(self.place)
-        order = order[np.isin(self.seed[order].view(np.int64), np.array(list(counts), np.int64))]
-        frequency = np.array([counts[int(s)] for s in self.seed[order].view(np.int64)])
-        item, keep = self.item[order], np.zeros(len(order), bool)
-        begin = np.searchsorted(item, np.unique(item))
-        for start, end in zip(begin, np.append(begin, len(item))[1:], strict=True):
-            for at in range(start, max(start + 1, end - STRETCH + 1)):
-                keep[at + np.argmin(frequency[at : min(end, at + STRETCH)])] = True
-        order = order[keep]
-        self.place, self.item, self.seed = self.place[order], self.item[order], self.seed[order]
-        self._sort()
-
 
 def align(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Best local alignment scores of the rows of ``a`` with those of ``b``; 0 pads ``a``, 1 pads ``b``."""
@@ -93,35 +76,49 @@ def align(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return best
 
 
+def word_share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many words of the rows of ``a`` the rows of ``b`` have; each can match once at most."""
+    return sum((a[:, k : k + 1] == b).any(axis=1).astype(np.int32) for k in range(a.shape[1]))
+
+
+def _passages(at: np.ndarray, hashes: np.ndarray, text: np.ndarray, items: Items):
+    """Text index, item index and diagonal of the passages around shared seeds, in parts."""
+    lo, hi = np.searchsorted(items.seed, hashes[at]), np.searchsorted(items.seed, hashes[at], "right")
+    part = np.cumsum(hi - lo) // SHARED_SEEDS
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(at)]
+    for begin, end in zip(edges, edges[1:], strict=False):
+        first, n = lo[begin:end], (hi - lo)[begin:end]
+        shared = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        place, item = np.repeat(at[begin:end], n), items.item[shared]
+        # Seeds on nearly the same diagonal belong to one passage.
+        step = np.maximum(4, np.diff(items.begin)[item] // 4)
+        diagonal = (place - items.place[shared] + items.begin[item]) // step
+        yield np.unique(np.stack([text[place], item, diagonal], axis=1), axis=0)
+
+
 def _matches(part: pa.RecordBatch, items: Items, threshold: float):
     """Text index, item index and score of every copy in a slice."""
     words, text = folded_words(part.column("text"))
     hashes, whole = window_hashes(words, text, SEED_WORDS)
     at = items.hits(hashes)
-    at = at[whole[at]]
-    lo, hi = np.searchsorted(items.seed, hashes[at]), np.searchsorted(items.seed, hashes[at], "right")
-    shared = np.repeat(lo - np.cumsum(hi - lo) + (hi - lo), hi - lo) + np.arange((hi - lo).sum())
-    at, item = np.repeat(at, hi - lo), items.item[shared]
-    length = np.diff(items.begin)[item]
-    # Seeds on nearly the same diagonal belong to one passage.
-    step = np.maximum(4, length // 4)
-    diagonal = (at - items.place[shared] + items.begin[item]) // step
-    passages = np.unique(np.stack([text[at], item, diagonal], axis=1), axis=0)
     begin = np.searchsorted(text, np.arange(part.num_rows + 1))
-    found = []
-    order = np.argsort(np.diff(items.begin)[passages[:, 1]], kind="stable") if len(passages) else []
-    for k in range(0, len(passages), 512):
-        doc, item, diagonal = passages[order[k : k + 512]].T
-        length = np.diff(items.begin)[item]
-        step = np.maximum(4, length // 4)
-        start = np.maximum(diagonal * step - step, begin[doc])
-        end = np.minimum(diagonal * step + length + 2 * step, begin[doc + 1])
-        across, along = np.arange(length.max()), np.arange((end - start).max())
-        a = np.where(across < length[:, None], items.words[np.minimum(items.begin[item][:, None] + across, len(items.words) - 1)], np.uint64(0))
-        b = np.where(along < (end - start)[:, None], words[np.minimum(start[:, None] + along, len(words) - 1)], np.uint64(1))
-        score = align(a, b) / (MATCH * length)
-        found.append(np.stack([doc, item, score], axis=1)[score >= threshold])
-    return np.concatenate(found) if found else np.zeros((0, 3))
+    found = [np.zeros((0, 3))]
+    for passages in _passages(at[whole[at]], hashes, text, items):
+        passages = passages[np.argsort(np.diff(items.begin)[passages[:, 1]], kind="stable")]
+        for k in range(0, len(passages), 512):
+            doc, item, diagonal = passages[k : k + 512].T
+            length = np.diff(items.begin)[item]
+            step = np.maximum(4, length // 4)
+            start = np.maximum(diagonal * step - step, begin[doc])
+            end = np.minimum(diagonal * step + length + 2 * step, begin[doc + 1])
+            across, along = np.arange(length.max()), np.arange((end - start).max())
+            a = np.where(across < length[:, None], items.words[np.minimum(items.begin[item][:, None] + across, len(items.words) - 1)], np.uint64(0))
+            b = np.where(along < (end - start)[:, None], words[np.minimum(start[:, None] + along, len(words) - 1)], np.uint64(1))
+            # The score cannot exceed the share of the item's words that the passage has.
+            able = word_share(a, b) / length >= threshold
+            score = align(a[able], b[able]) / (MATCH * length[able])
+            found.append(np.stack([doc[able], item[able], score], axis=1)[score >= threshold])
+    return np.concatenate(found)
 
 
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, item_words: int = ITEM_WORDS) -> DataFrame:
@@ -146,22 +143,11 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, threshold: float = T
         held = Items(table.column("item_id").to_pylist(), pa.concat_arrays(table.column("text").chunks or [pa.array([], pa.string())]))
         sent = spark.sparkContext.broadcast(held)
 
-        def count(batches, sent=sent):
-            for part in slices(batches):
-                words, text = folded_words(part.column("text"))
-                hashes, whole = window_hashes(words, text, SEED_WORDS)
-                seeds, n = np.unique(hashes[sent.value.hits(hashes)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n)], ["seed", "n"])
-
-        counts = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-        held.keep_rarest({row["seed"]: row["n"] for row in counts.collect()})
-        chosen = spark.sparkContext.broadcast(held)
-
-        def search(batches, chosen=chosen):
+        def search(batches, sent=sent):
             for part in slices(batches):
-                match = _matches(part, chosen.value, threshold)
+                match = _matches(part, sent.value, threshold)
                 rows = pa.array(match[:, 0].astype(np.int64))
-                item = pa.array([chosen.value.ids[int(k)] for k in match[:, 1]], table.schema.field("item_id").type)
+                item = pa.array([sent.value.ids[int(k)] for k in match[:, 1]], table.schema.field("item_id").type)
                 columns = [part.column("doc_id").take(rows), item, pa.array(match[:, 2]), part.column("text_hash").take(rows)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "score", "text_hash"])
 
