@@ -224,6 +224,26 @@ def test_surrogates_keep_format_and_coreference(spark, odd_docs):
     assert pii.replace_personal_data(odd_docs, "key").where("n_replaced = 0").count() == 9
 
 
+def test_secrets_in_all_spellings(spark):
+    # All secrets here are made up for the test.
+    forms = ["password={}", 'token = "{}"', 'TOKEN = "{}"', 'token="{}"', "Password: {}.", "api_key = {}", "API-Key:'{}'", '{{"access_token": "{}"}}', "token == '{}'"]
+    texts = [form.format("Geheim42x") for form in forms]
+    rows = {r.doc_id: r for r in pii.replace_personal_data(table(spark, texts), "key").collect()}
+    drawn = rows[0].text.removeprefix("password=")
+    assert len(drawn) == 9 and drawn != "Geheim42x"
+    assert [rows[k].text for k in range(len(forms))] == [form.format(drawn) for form in forms]
+
+
+def test_short_and_masked_secrets(spark):
+    # Made-up secrets: every digit is taken, one is not Latin, one has spaces, one is masked already.
+    texts = [f"token: {k}" for k in range(10)] + ["Password: пароль", 'password = "two words"', "password: ****", 'token = ""']
+    rows = {r.doc_id: r for r in pii.replace_personal_data(table(spark, texts), "key").collect()}
+    assert [rows[k].n_replaced for k in range(14)] == [1] * 12 + [0, 0]
+    assert len({rows[k].text for k in range(10)} - set(texts)) == 10
+    assert not set("пароль") & set(rows[10].text) and "two" not in rows[11].text and "words" not in rows[11].text
+    assert [rows[k].text for k in (12, 13)] == texts[12:]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from wearcast.llm.scratch import Scratch, small_side
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}"
-SECRET = r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)|(?<=password=)[^\s\"']+|(?<=token = \")[^\s\"]+"
+# Words that announce a secret, in any case and also as the end of a longer name.
+SECRET_WORD = r"(?i:passw(?:or)?d|token|secret|(?:api|access|secret)[ _-]?key)"
+ANNOUNCED = rf"{SECRET_WORD}[\"']?\h*+[:=]++>?+\h*+[\"']?"
+# All between quotes, or else up to the last letter or digit before a space or quote.
+VALUE = r"(?:(?<=\")[^\p{L}\p{N}\"\n]*+[\p{L}\p{N}][^\"\n]*+(?=\")|(?<=')[^\p{L}\p{N}'\n]*+[\p{L}\p{N}][^'\n]*+(?=')|[^\s\"']*[\p{L}\p{N}])"
+SECRET = rf"(?<!\w)AKIA[A-Z0-9]{{16}}(?!\w)|{ANNOUNCED}{VALUE}"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 IDENTITY = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
@@ -27,7 +32,7 @@ TITLE = rf"(?<![\w\p{{L}}])(?:{'|'.join(MEN + WOMEN)})\.? "
 NAME = rf"{TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
 ENTITY = "|".join((EMAIL, SECRET, CARD, ADDRESS, IDENTITY, PHONE, NAME))
 # Only texts with one of these can hold an entity.
-HINT = rf"[0-9@]|password=|token = |{TITLE}"
+HINT = rf"[0-9@]|{SECRET_WORD}|{TITLE}"
 
 # Syllables of invented names by script; first names end by gender.
 LATIN = "ba be bo da de do fa fe ga ge ka ke la le li lo ma me mi mo na ne no pa pe ra re ri ro sa se si ta te ti to va ve vi"
@@ -70,6 +75,7 @@ def identities(entity: Column) -> Column:
         .when(kind == "email", F.array(F.concat(F.lit("email "), F.lower(entity))))
         .when(kind == "phone", F.array(F.concat(F.lit("phone "), F.right(_digits(entity), F.lit(10)))))
         .when(kind.isin("card", "identity"), F.array(F.concat(kind, F.lit(" "), _digits(entity))))
+        .when(kind == "secret", F.array(F.concat(F.lit("secret "), F.regexp_replace(entity, f"^{ANNOUNCED}", ""))))
         .otherwise(F.array(F.concat(kind, F.lit(" "), entity)))
     )
 
@@ -113,18 +119,20 @@ def surrogate(identity: Column, retry: Column, key: str) -> Column:
     def draw(x):
         kind, digest = F.substring_index(x["identity"], " ", 1), x["digest"]
         value = F.substr(x["identity"], F.length(kind) + 2)
-        like = _like(value, digest)
+        like = _like(F.regexp_replace(value, r"[^\p{ASCII}]", "x"), digest)
         address = F.concat_ws(".", F.pmod(_byte(digest, F.lit(0)), F.lit(223)) + 1, *[_byte(digest, F.lit(k)) for k in (1, 2, 3)])
         card = F.concat(F.left(value, F.lit(1)), F.substr(like, F.lit(2)))
         body = F.left(card, F.length(card) - 1)
         valid = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))), lambda c: F.call_function("luhn_check", c))
         access = F.concat(F.lit("AKIA"), F.substr(like, F.lit(5)))
+        # Short secrets have few others of their format, so each retry adds a character.
+        secret = F.concat(like, F.left(digest, x["retry"]))
         drawn = (
             F.when(kind == "email", F.concat(F.regexp_replace(like, r"\.[^.]*$", ""), F.lit(".example")))
             .when(kind == "address", address)
             .when(kind == "card", F.when(F.call_function("luhn_check", value), F.get(valid, F.lit(0))).otherwise(card))
             .when(kind.isin("phone", "identity"), like)
-            .when(kind == "secret", F.when(value.startswith("AKIA"), access).otherwise(like))
+            .when(kind == "secret", F.when(value.rlike("^AKIA[A-Z0-9]{16}$"), access).otherwise(secret))
             .otherwise(_invented(kind, value, digest, x["retry"]))
         )
         return F.concat(kind, F.lit(" "), drawn)
@@ -151,6 +159,7 @@ def _written(entity: Column, surrogates: Column) -> Column:
         return (
             F.when(F.get(drawn, F.lit(0)).rlike("^(card|phone|identity) "), F.array_join(F.transform(F.split(source, ""), digit), ""))
             .when(F.get(drawn, F.lit(0)).rlike("^(man|woman|surname) "), F.concat(F.regexp_extract(source, f"^{TITLE}", 0), name))
+            .when(F.get(drawn, F.lit(0)).startswith("secret "), F.concat(F.regexp_extract(source, f"^{ANNOUNCED}", 0), digits))
             .otherwise(digits)
         )
 
@@ -177,8 +186,8 @@ def _retries(known: DataFrame, key: str, scratch: Scratch) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, plus ``n_replaced`` (long).
 
-    Finds e-mail and IP addresses, card, phone and identity numbers, access keys,
-    passwords and tokens, and names after a title. Rows stay as they are otherwise; a null
+    Finds e-mail and IP addresses, card, phone and identity numbers, access keys, what
+    follows words like "password:" or "api_key =", and names after a title. Rows stay as they are otherwise; a null
     text stays null, and repeated texts get the same surrogates. An existing column
     ``n_replaced`` is replaced.
     """
