@@ -224,6 +224,22 @@ def test_surrogates_keep_format_and_coreference(spark, odd_docs):
     assert pii.replace_personal_data(odd_docs, "key").where("n_replaced = 0").count() == 9
 
 
+def test_names_without_title(spark):
+    # All persons here are made up for the test.
+    texts = [
+        "Erika wrote. Frau Erika Muster called. Muster said that MUSTER's Musterhaus is Frau Muster's.",
+        "Muster and Erika stay without a title.",
+        "Ms Anna-Lena Groß met Mr Anna; GROSS, Anna-Lena, Anna",
+    ]
+    rows = {r.doc_id: r for r in pii.replace_personal_data(table(spark, texts), "key").collect()}
+    first, surname = rows[0].text.split()[3:5]
+    assert {first, surname}.isdisjoint({"Erika", "Muster"})
+    assert rows[0].text == f"{first} wrote. Frau {first} {surname} called. {surname} said that {surname}'s Musterhaus is Frau {surname}'s."
+    assert rows[0].n_replaced == 5 and rows[1].text == texts[1]
+    _, double, family, _, _, single, *rest = rows[2].text.replace(";", "").replace(",", "").split()
+    assert rest == [family, double, single] and {double, family, single}.isdisjoint({"Anna-Lena", "Groß", "Anna"})
+
+
 def test_secrets_in_all_spellings(spark):
     # All secrets here are made up for the test.
     forms = ["password={}", 'token = "{}"', 'TOKEN = "{}"', 'token="{}"', "Password: {}.", "api_key = {}", "API-Key:'{}'", '{{"access_token": "{}"}}', "token == '{}'"]

@@ -29,7 +29,9 @@ PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]
 MEN = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "Господин")
 WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "Госпожа")
 TITLE = rf"(?<![\w\p{{L}}])(?:{'|'.join(MEN + WOMEN)})\.? "
-NAME = rf"{TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+# A capitalised word without a possessive ending.
+PROPER = r"\p{Lu}[\p{L}'-]+(?<!'s|['-])"
+NAME = rf"{TITLE}{PROPER}(?: {PROPER})?"
 ENTITY = "|".join((EMAIL, SECRET, CARD, ADDRESS, IDENTITY, PHONE, NAME))
 # Only texts with one of these can hold an entity.
 HINT = rf"[0-9@]|{SECRET_WORD}|{TITLE}"
@@ -46,6 +48,20 @@ def entities(text) -> Column:
     return F.when(F.col(text).rlike(HINT), found).otherwise(F.array().cast("array<string>"))
 
 
+def _names(found: Column) -> Column:
+    """First names and surnames of the titled persons among the entities of a text, as written."""
+    titled = F.filter(found, lambda e: e.rlike(f"^{TITLE}"))
+    return F.array_distinct(F.flatten(F.transform(titled, lambda e: F.split(F.regexp_replace(e, f"^{TITLE}", ""), " "))))
+
+
+def _with_mentions(names: Column) -> Column:
+    """Pattern of all entities and of the names where they stand without a title."""
+    written = F.flatten(F.transform(names, lambda n: F.array(n, F.upper(n), F.initcap(n))))
+    # In falling order a longer name comes before its own beginning.
+    words = F.array_join(F.sort_array(F.array_distinct(written), asc=False), "|")
+    return F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}\p{{N}}_])(?=\p{{Lu}})(?:"), words, F.lit(r")(?![\p{L}\p{N}_])"))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -187,7 +203,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, plus ``n_replaced`` (long).
 
     Finds e-mail and IP addresses, card, phone and identity numbers, access keys, what
-    follows words like "password:" or "api_key =", and names after a title. Rows stay as they are otherwise; a null
+    follows words like "password:" or "api_key =", and names after a title. Where a text has
+    a titled name, its first name and surname are replaced wherever else they stand there. Rows stay as they are otherwise; a null
     text stays null, and repeated texts get the same surrogates. An existing column
     ``n_replaced`` is replaced.
     """
@@ -198,13 +215,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     again = F.map_from_entries(F.collect_set(F.struct("identity", "retry"))).alias("_llm_retries")
     again = scratch.save(found.join(retries, "identity").groupBy("_llm_text").agg(again))
     marked = docs.withColumn("_llm_text", F.xxhash64("text")).join(small_side(again), "_llm_text", "left")
-    marked = marked.withColumn("_llm_found", entities("text"))
+    marked = marked.withColumn("_llm_found", entities("text")).withColumn("_llm_names", _names(F.col("_llm_found")))
+    named = F.size("_llm_names") > 0
+    marked = marked.withColumn("_llm_pattern", F.when(named, _with_mentions(F.col("_llm_names"))))
+    persons = F.flatten(F.transform(F.filter("_llm_found", lambda e: e.rlike(f"^{TITLE}")), identities))
+    marked = marked.withColumn("_llm_persons", F.when(named, persons).otherwise(F.array().cast("array<string>")))
+    mentions = F.regexp_extract_all("text", F.col("_llm_pattern"), F.lit(0))
+    marked = marked.withColumn("_llm_found", F.when(named, mentions).otherwise(F.col("_llm_found")))
 
     def replaced(entity):
         retry = lambda i: F.coalesce(F.try_element_at("_llm_retries", i), F.lit(0))
-        return _written(entity, F.transform(identities(entity), lambda i: surrogate(i, retry(i), key)))
+        person = F.filter("_llm_persons", lambda i: F.upper(F.substring_index(i, " ", -1)) == F.upper(entity))
+        named = F.when(F.size(person) > 0, F.slice(person, 1, 1)).otherwise(identities(entity))
+        return _written(entity, F.transform(named, lambda i: surrogate(i, retry(i), key)))
 
-    between = F.split("text", ENTITY, -1)
+    between = F.when(named, F.split("text", F.col("_llm_pattern"), -1)).otherwise(F.split("text", ENTITY, -1))
     pieces = F.zip_with(between, F.transform("_llm_found", replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     others = [c for c in docs.columns if c not in ("text", "n_replaced")]
     return marked.select(
