@@ -175,6 +175,14 @@ def test_edited_copies_beside_exact_ones_are_found(spark):
     assert found == {0: 1.0, 1: 0.7, 2: 1.0}
 
 
+def test_capitalised_copies_with_accents_are_found(spark):
+    items = ["été où élève à Noël reçoit", "größe straße süß weiß über fußball", "привет это новый тест для всех"]
+    docs = table(spark, [item.upper() for item in items])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.benchmark_copies(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in found) == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_seeds_in_parts_find_the_same(monkeypatch):
     texts = pa.array(["a b c d e f g h", "c d e f x y z", "a b c d e f g h"])
     items, docs = decontaminate.Items([0, 1, 2], texts), pa.RecordBatch.from_arrays([texts], ["text"])

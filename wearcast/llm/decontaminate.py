@@ -25,14 +25,13 @@ ITEM_WORDS = 2_000_000
 # Shared seeds of documents and items that are held at once.
 SHARED_SEEDS = 1_000_000
 
-# ASCII letters in lower case, ASCII punctuation as spaces.
+# ASCII punctuation as spaces.
 _FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
 _FOLD[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
 
 
 def folded_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text index of every word, without case and punctuation."""
+    """Hash and text index of every word, without punctuation."""
     data, offsets = text_bytes(column)
     return word_hashes(_FOLD[data], offsets)
 
@@ -131,10 +130,11 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, threshold: float = T
     Rows that repeat doc_id and text are reported once. ``text_hash`` is ``xxhash64(text)``.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
-    items = scratch.save(benchmark.where("text is not null").select("item_id", "text"))
+    # Capitals also make "ß" and "SS" alike, and both forms of a small sigma.
+    items = scratch.save(benchmark.where("text is not null").select("item_id", F.upper("text").alias("text")))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = 1 + total // (4 * item_words)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.upper("text").alias("text"))
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     found = None
