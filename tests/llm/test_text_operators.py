@@ -117,6 +117,20 @@ def test_signature_estimates_probability_jaccard():
     assert abs((a == b).mean() - exact) < 0.02
 
 
+def test_similar_sets_with_other_repeats_share_a_band():
+    draw, missed = np.random.default_rng(3), 0
+    for _ in range(400):
+        # 80 of 100 shingles are shared, and 16 of these stand ten times in the first text only.
+        hashes = draw.integers(1, 2**63, 100, np.uint64)
+        first, second = hashes[:90], np.concatenate([hashes[:80], hashes[90:]])
+        weights = np.concatenate([np.full(16, 1 + np.log(10)), np.ones(164)])
+        text = np.repeat([0, 1], 90)
+        signature = minhash.signatures(np.concatenate([first, second]), text, weights, 2, minhash.BANDS * minhash.ROWS)
+        bands = minhash.band_hashes(signature, minhash.BANDS)
+        missed += not (bands[0] == bands[1]).any()
+    assert missed <= 12
+
+
 def test_repeated_passages_match_brute_force(spark, odd_docs):
     texts = made_up_texts(3, 90) + ["be " * 50, "be " * 30]
     seen, expected = set(), {}

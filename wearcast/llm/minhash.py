@@ -22,7 +22,8 @@ from wearcast.llm.words import fingerprint_lists, mix, slices, word_shingles
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BANDS, ROWS = 20, 5
+# Enough bands that texts with similar sets meet also where their repeats, and so the weights, differ.
+BANDS, ROWS = 40, 5
 
 
 def weighted_shingles(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
