@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm import chat, decontaminate, embeddings, lines, minhash, mixing, pii, quality, substrings, toxicity
+from wearcast.llm import chat, decontaminate, digests, embeddings, lines, minhash, mixing, pii, quality, substrings, toxicity
+from wearcast.llm.scratch import Scratch
 from wearcast.sources.tables import read_table
 
 SURROGATE_KEY = "corpus-surrogates"
@@ -70,6 +71,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts, decided in a new index."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    index = digests.DigestIndex(spark, f"{Scratch(spark).root}/index", expected=docs.count())
+    return index.add(docs).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, also edited, with the alignment score."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
