@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm import chat, decontaminate, digests, embeddings, lines, minhash, mixing, pii, quality, substrings, toxicity
+from wearcast.llm import chat, codes, decontaminate, digests, embeddings, lines, minhash, mixing, pii, quality, substrings, toxicity
 from wearcast.llm.scratch import Scratch
 from wearcast.sources.tables import read_table
 
@@ -89,6 +89,19 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
 
 
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of eight hex pairs for all embeddings, with the error that they leave."""
+    coded = codes.vector_codes(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    pairs = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return codes.with_label_error(coded).select(
+        "vec_id",
+        F.array_join(pairs, "").alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.col("codebooks").cast("binary"), 256).alias("codebooks_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
