@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm import chat, codes, decontaminate, digests, embeddings, lines, minhash, mixing, pii, quality, substrings, toxicity
+from wearcast.llm import chat, codes, decontaminate, digests, embeddings, lines, minhash, mixing, negatives, pii, quality, substrings, toxicity
 from wearcast.llm.scratch import Scratch
 from wearcast.sources.tables import read_table
 
@@ -102,6 +102,11 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth id."""
+    return negatives.hard_negatives(embeddings.select("vec_id", "embedding", "label"), F.col("vec_id") % 100 == 0)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
