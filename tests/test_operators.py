@@ -126,14 +126,15 @@ def test_leaderboard_ties_go_to_the_earlier_candidate(spark):
 @settings(max_examples=12, deadline=None)
 @given(
     values=st.lists(
-        st.one_of(st.none(), st.sampled_from([0.0, -0.0, 1.5, 2.0, 1e6]), st.floats(-1e3, 1e3, allow_nan=False)),
+        st.one_of(st.none(), st.sampled_from([0.0, -0.0, 1.5, 2.0, 1e6, 1e300]), st.floats(-1e3, 1e3, allow_nan=False)),
         min_size=0,
         max_size=40,
-    )
+    ),
+    buckets=st.sampled_from([1, 3, 1000]),
 )
-def test_exact_quantiles_match_numpy_with_many_passes(spark, values):
+def test_exact_quantiles_match_numpy_with_many_passes(spark, values, buckets):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = profile.exact_quantiles(df, ["x"], (0.25, 0.5, 0.75), buckets=4, max_collect=2, max_passes=30).first()
+    got = profile.exact_quantiles(df, ["x"], (0.25, 0.5, 0.75), buckets=buckets).first()
     present = np.array([v for v in values if v is not None], dtype=float)
     if len(present) == 0:
         assert got["q25"] is None and got["q50"] is None and got["q75"] is None

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.joins import join_per_key
 
-DEFAULT_SPAN = 1 << 20
+DEFAULT_SPAN = 1 << 14
 BUCKET = "_bucket"
 HALO = "_halo"
 

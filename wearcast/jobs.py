@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearcast.plans import monitoring, profiling, scoring, streams, text, training
+from wearcast.plans import fleet, monitoring, profiling, repair, scoring, streams, text, training
 
-JOB_MODULES = (training, profiling, scoring, monitoring, text, streams)
+JOB_MODULES = (training, profiling, repair, scoring, monitoring, fleet, text, streams)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -8,6 +8,7 @@ saved next to the models and applied unchanged to service telemetry.
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
 from dataclasses import dataclass, field
@@ -135,19 +136,26 @@ def complete_rows(df: DataFrame, columns) -> DataFrame:
     return df.where(cond)
 
 
-def last_observation(telemetry: DataFrame, columns=MEASUREMENTS) -> DataFrame:
+def last_observation(telemetry: DataFrame, columns=MEASUREMENTS, keys=(UNIT,), arrival: str | None = None) -> DataFrame:
     """Per unit: its last cycle and each column's value at the largest cycle
     where that column has a value (NULL cells skipped, so columns may come from
-    different rows).
+    different rows). If rows there differ, the one that arrived first by the
+    timestamp column ``arrival`` counts, or any without that column.
 
     ``max_by`` is a partial aggregate, so a hot unit is reduced inside each
     map task before the shuffle.
     """
     columns = [c for c in columns if c in telemetry.columns]
+    latest = F.struct(CYCLE, earliness(arrival)) if arrival else F.col(CYCLE)
     aggs = [F.max(CYCLE).alias("last_cycle")] + [
-        F.max_by(c, F.when(F.col(c).isNotNull(), F.col(CYCLE))).alias(c) for c in columns
+        F.max_by(c, F.when(F.col(c).isNotNull(), latest)).alias(c) for c in columns
     ]
-    return telemetry.groupBy(UNIT).agg(*aggs)
+    return telemetry.groupBy(*keys).agg(*aggs)
+
+
+def earliness(arrival: str):
+    """A number that is larger the earlier a timestamp without zone is."""
+    return F.timestamp_diff("MICROSECOND", F.col(arrival), F.lit(datetime.datetime(2000, 1, 1)).cast("timestamp_ntz"))
 
 
 def sliding_windows(

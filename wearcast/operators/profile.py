@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import normalize_zero, spread
+from wearcast.functions.order import BUCKETS, ranked_values
 from wearcast.schema import KEYS
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -132,156 +133,29 @@ def describe_columns(df: DataFrame, columns=None) -> DataFrame:
     )
 
 
-def _select_ranks(values: DataFrame, targets: list, buckets: int, max_collect: int, max_passes: int) -> dict:
-    """Exact order statistics: the value of rank ``r`` (from 1, ascending) of
-    a column, for each target ``(column_name, r, lo, hi)`` with a starting
-    bracket ``[lo, hi]``.
-
-    Each pass counts, per distinct bracket, the column's values below it,
-    above it and in ``buckets`` equal-width buckets inside it. A running sum
-    over that small histogram finds the bucket holding rank ``r`` and the
-    bracket shrinks to the smallest and largest value in it; if the rank lies
-    below or above the bracket, the outside bucket becomes the new bracket,
-    so a poor starting bracket only costs a pass. A bracket holding one
-    distinct value, or at most ``max_collect`` values, is resolved by
-    collecting it.
-    """
-    spark = values.sparkSession
-    state = {
-        i: {"col": c, "r": r, "lo": lo, "hi": hi, "below": None, "n": None} for i, (c, r, lo, hi) in enumerate(targets)
-    }
-    result = {}
-    for _ in range(max_passes):
-        open_ = {i: t for i, t in state.items() if t["n"] is None or t["n"] > max_collect}
-        if not open_:
-            break
-        groups = {}
-        for i, t in open_.items():
-            groups.setdefault((t["col"], float(t["lo"]), float(t["hi"])), []).append(i)
-        keys = list(groups)
-        brackets = spark.createDataFrame(
-            [(g, c, lo, hi) for g, (c, lo, hi) in enumerate(keys)],
-            "_g int, column_name string, _lo double, _hi double",
-        )
-        wants = spark.createDataFrame(
-            [(g, i, int(open_[i]["r"])) for g, k in enumerate(keys) for i in groups[k]],
-            "_g int, _t int, _want long",
-        )
-        v, lo, hi = F.col("value"), F.col("_lo"), F.col("_hi")
-        inside = F.least(F.floor((v - lo) / (hi - lo) * buckets), F.lit(buckets - 1))
-        bucket = (
-            F.when(v < lo, F.lit(-1))
-            .when(v > hi, F.lit(buckets))
-            .when(hi > lo, inside)
-            .otherwise(F.lit(0))
-            .cast("int")
-        )
-        hist = (
-            values.join(F.broadcast(brackets), "column_name")
-            .groupBy("_g", bucket.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("value").alias("_vlo"), F.max("value").alias("_vhi"))
-        )
-        w = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-        hist = hist.withColumn("_cum", F.sum("_n").over(w))
-        chosen = hist.join(F.broadcast(wants), "_g").where(
-            (F.col("_cum") - F.col("_n") < F.col("_want")) & (F.col("_want") <= F.col("_cum"))
-        )
-        for row in chosen.select("_t", "_n", "_cum", "_vlo", "_vhi").collect():
-            t = state[row["_t"]]
-            t["below"] = row["_cum"] - row["_n"]
-            t["lo"], t["hi"], t["n"] = row["_vlo"], row["_vhi"], row["_n"]
-            if t["lo"] == t["hi"]:
-                result[row["_t"]] = t["lo"]
-                del state[row["_t"]]
-    if state:
-        brackets = spark.createDataFrame(
-            [(i, t["col"], float(t["lo"]), float(t["hi"])) for i, t in state.items()],
-            "_t int, column_name string, _lo double, _hi double",
-        )
-        inside = values.join(F.broadcast(brackets), "column_name").where(F.col("value").between(F.col("_lo"), F.col("_hi")))
-        picked = inside.groupBy("_t").agg(F.sort_array(F.collect_list("value")).alias("_v")).collect()
-        for row in picked:
-            t = state[row["_t"]]
-            result[row["_t"]] = row["_v"][t["r"] - t["below"] - 1]
-    return result
-
-
-def exact_quantiles(
-    df: DataFrame,
-    columns=None,
-    probs=QUARTILES,
-    buckets: int = 1 << 12,
-    max_collect: int = 100_000,
-    max_passes: int = 8,
-    stats: dict | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, columns=None, probs=QUARTILES, stats: dict | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Exact quantiles per column with linear interpolation: for sorted values
     ``v1..vn``, quantile ``p`` lies at position ``1 + p (n - 1)``.
 
-    Ranks are found by distributed selection (:func:`_select_ranks`) started
-    from approximate quantiles: a few passes over the cells (re-read, not
-    cached), each shuffling only small histograms, so memory does not grow
-    with a column's distinct values. Columns without values give NULL
-    quantiles. ``stats`` may supply each column's (count, min, max)
-    of present values when the caller already has them.
+    The neighbouring order statistics come from :func:`ranked_values`: a few scans
+    that return counts of buckets. Columns without values give NULL quantiles.
+    ``stats`` may supply each column's (count, min, max) of present values.
     """
-    columns = list(columns or df.columns)
-    probs = list(probs)
-    values = long_values(df, columns)
+    columns, probs = list(columns or df.columns), list(probs)
     if stats is None:
-        stats = {
-            r["column_name"]: (r["n"], r["lo"], r["hi"])
-            for r in values.groupBy("column_name").agg(
-                F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
-            ).collect()
-        }
-    ranks = {}
-    for c in columns:
-        n = stats.get(c, (0, None, None))[0]
-        for p in probs:
-            if n:
-                pos = 1 + p * (n - 1)
-                k = int(math.floor(pos))
-                ranks.setdefault(c, set()).update({k, min(k + 1, n)})
-    # Starting brackets from approximate quantiles at each rank plus and minus
-    # twice their rank error; the selection corrects a bracket that misses.
-    accuracy = 10_000
-    slack = 2.0 / accuracy
-    probes = {
-        c: sorted({min(1.0, max(0.0, (r - 1) / max(1, stats[c][0] - 1) + d)) for r in rs for d in (-slack, slack)})
-        for c, rs in ranks.items()
-    }
-    wanted = {}
-    if probes:
-        approx = df.select(
-            *[
-                F.percentile_approx(normalize_zero(F.col(c).cast("double")), F.array(*[F.lit(q) for q in qs]), accuracy).alias(c)
-                for c, qs in probes.items()
-            ]
-        ).first()
-        for c, rs in ranks.items():
-            marks = dict(zip(probes[c], approx[c]))
-            for r in rs:
-                base = (r - 1) / max(1, stats[c][0] - 1)
-                lo = marks[min(1.0, max(0.0, base - slack))]
-                hi = marks[min(1.0, max(0.0, base + slack))]
-                wanted[(c, r)] = (lo, hi)
-    keys = list(wanted)
-    ranked = _select_ranks(values, [(c, r, *wanted[(c, r)]) for c, r in keys], buckets, max_collect, max_passes)
-    by_rank = {keys[i]: v for i, v in ranked.items()}
-    rows = []
-    for c in columns:
-        n = stats.get(c, (0, None, None))[0]
-        qs = []
-        for p in probs:
-            if not n:
-                qs.append(None)
-                continue
-            pos = 1 + p * (n - 1)
-            k = int(math.floor(pos))
-            a, b = by_rank[(c, k)], by_rank[(c, min(k + 1, n))]
-            qs.append(float(a + (pos - k) * (b - a)))
-        rows.append((c, *qs))
+        one = df.agg(*[f(F.col(c).cast("double")) for c in columns for f in (F.count, F.min, F.max)]).first()
+        stats = {c: one[3 * k : 3 * k + 3] for k, c in enumerate(columns)}
+    size = {c: stats[c][0] for c in columns}
+    position = lambda c, p: 1 + p * (size[c] - 1)
+    ranks = {c: {min(math.floor(position(c, p)) + k, size[c]) for p in probs for k in (0, 1)} for c in columns if size[c]}
+    found = ranked_values(df, ranks, {c: stats[c][1:] for c in ranks}, buckets) if ranks else {}
+
+    def quantile(c, p):
+        rank = math.floor(position(c, p))
+        low, high = found[c, rank], found[c, min(rank + 1, size[c])]
+        return low + (position(c, p) - rank) * (high - low)
+
+    rows = [(c, *[quantile(c, p) if size[c] else None for p in probs]) for c in columns]
     names = ", ".join(f"q{int(round(p * 100))} double" for p in probs)
     return df.sparkSession.createDataFrame(rows, f"column_name string, {names}")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearcast.operators.features import TrainingState, fit_training_state, scale_features
 from wearcast.operators.labels import rul_label
 from wearcast.operators.models import RulModel, fit_boosted_trees, fit_linear, fit_random_forest
+from wearcast.operators.repair import blank_glitches, sensor_medians
 from wearcast.operators.svr import fit_svr
 from wearcast.schema import CYCLE, DEFAULT_CAP, LABEL, UNIT
 from wearcast.session import work_path
@@ -29,14 +30,26 @@ _MEMO: dict = {}
 CANDIDATES = ("linear", "svr", "random_forest", "boosted_trees")
 
 
-def _identity(spark: SparkSession, data_dir: str, name: str = "engine_runs") -> tuple:
-    path = table_path(data_dir, name)
-    try:
-        st = os.stat(path)
-        stamp = (st.st_size, st.st_mtime_ns)
-    except OSError:
-        stamp = None
-    return (spark.sparkContext.applicationId, os.path.abspath(path), stamp)
+def data_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the tables' files (name, size and time of change), on any file system.
+
+    Whatever is fitted on a table is remembered and saved under its version, so new
+    training data is never scored with what older data taught.
+    """
+    digest = hashlib.sha1()
+    for name in names:
+        root = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+        found = []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        digest.update("\n".join([name, *sorted(found)]).encode())
+    return digest.hexdigest()[:16]
+
+
+def _identity(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    return (spark.sparkContext.applicationId, data_version(spark, data_dir, *(names or ("engine_runs",))))
 
 
 def _memo(key, make):
@@ -45,6 +58,11 @@ def _memo(key, make):
     return _MEMO[key]
 
 
+def remember(spark: SparkSession, data_dir: str, what: str, make, tables=("engine_runs",)):
+    """The result of ``make``, worked out once a session for each version of the given tables."""
+    return _memo((what,) + _identity(spark, data_dir, *tables), make)
+
+
 def training_state(spark: SparkSession, data_dir: str) -> TrainingState:
     """Constants and ranges of the training telemetry of ``data_dir``."""
     key = ("state",) + _identity(spark, data_dir)
@@ -56,6 +74,17 @@ def labelled_runs(spark: SparkSession, data_dir: str, cap: int | None = DEFAULT_
     return rul_label(tables.engine_runs(spark, data_dir), cap=cap)
 
 
+def medians(spark: SparkSession, data_dir: str) -> dict[str, float]:
+    """Exact sensor medians of the training telemetry, which tell glitches from readings."""
+    return remember(spark, data_dir, "medians", lambda: sensor_medians(tables.engine_runs(spark, data_dir)))
+
+
+def repaired(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All rows of a telemetry table with NaN and glitches read as NULL."""
+    read = tables.engine_runs if name == "engine_runs" else tables.service_cycles
+    return blank_glitches(read(spark, data_dir), medians(spark, data_dir))
+
+
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled training features with the capped label, persisted for reuse."""
     key = ("features",) + _identity(spark, data_dir)
