@@ -16,12 +16,12 @@ from wearcast.operators.models import PREDICTION, RulModel
 from wearcast.schema import LABEL, UNIT
 
 
-def score_last_observation(service: DataFrame, state: TrainingState, model: RulModel) -> DataFrame:
-    """Per service unit: last cycle and the model's prediction from its last
-    observation (NULL when a feature never had a value)."""
-    last = last_observation(service, state.measurements)
+def score_last_observation(service: DataFrame, state: TrainingState, model: RulModel, keys=(UNIT,)) -> DataFrame:
+    """Per service unit, which ``keys`` tell apart: last cycle and the model's prediction
+    from its last observation (NULL when a feature never had a value)."""
+    last = last_observation(service, state.measurements, keys)
     scaled = scale_features(last, state)
-    return model.predict(scaled).select(UNIT, "last_cycle", PREDICTION)
+    return model.predict(scaled).select(*keys, "last_cycle", PREDICTION)
 
 
 def lookup_truth(units: DataFrame, truth: DataFrame) -> DataFrame:

@@ -137,13 +137,13 @@ def fit_candidates(spark: SparkSession, data_dir: str, names=CANDIDATES) -> dict
     return {n: futures[n].result() for n in names}
 
 
-def chosen_name(spark: SparkSession, data_dir: str, choose) -> str:
-    """Name of the chosen candidate for ``data_dir``, decided once per session."""
-    return _memo(("chosen",) + _identity(spark, data_dir), choose)
-
-
 def state_root(spark: SparkSession, data_dir: str) -> str:
     """Folder under the shared folder where this data's training state and
     chosen model are saved."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_path(spark, "fleets", digest)
\ No newline at end of file
+    return work_path(spark, "fleets", digest)
+
+
+def fitted_root(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Folder for what is fitted on the present version of the given tables."""
+    return f"{state_root(spark, data_dir)}/fitted/{data_version(spark, data_dir, *names)}"

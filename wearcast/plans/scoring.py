@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +17,24 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 
 from wearcast.operators import evaluate, features
-from wearcast.operators.models import PREDICTION, LinearRul
+from wearcast.operators.features import TrainingState
+from wearcast.operators.models import PREDICTION, LinearRul, RulModel, load_linear, load_tree_model
 from wearcast.operators.stages import DeadSensorDropperModel, RangeScalerModel
 from wearcast.operators.svr import KernelSVRModel, KernelSvrRul
 from wearcast.plans.context import (
     CANDIDATES,
-    chosen_name,
     fit_candidates,
     fitted,
+    fitted_root,
+    remember,
     state_root,
     training_features,
     training_state,
 )
 from wearcast.schema import CYCLE, LABEL, UNIT
 from wearcast.sources import tables
-from wearcast.sources.sinks import write_table
+from wearcast.sources import text as parse
+from wearcast.sources.sinks import write_deliveries, write_table
 
 # Engines traced one by one by default in the per-engine twin reports.
 TRACED_UNITS = (300000024, 300000031)
@@ -169,25 +173,55 @@ def scoring_pipeline(state, model) -> PipelineModel:
     return PipelineModel(stages=[dropper, scaler, *head])
 
 
+# The choice of a model depends on these tables.
+CHOICE_TABLES = ("engine_runs", "service_cycles", "rul_truth")
+
+
 def save_best(spark: SparkSession, data_dir: str, board: DataFrame) -> str:
-    """Save the chosen fitted model next to the training state, and as one
-    scoring pipeline; return its name."""
+    """Save the chosen fitted model with its training state, and as one scoring pipeline,
+    under the version of the tables that decided; return its name."""
     name, position, score = best_model_name(board)
-    root = state_root(spark, data_dir)
-    state = training_state(spark, data_dir)
+    root = fitted_root(spark, data_dir, *CHOICE_TABLES)
+    state, model = training_state(spark, data_dir), fitted(spark, data_dir, name)
     state.save(spark, root)
-    model = fitted(spark, data_dir, name)
     model.save(f"{root}/model/{name}", spark)
     scoring_pipeline(state, model).write().overwrite().save(f"{root}/model/pipeline")
+    # Written last: a model counts as saved once this names it.
     meta = json.dumps({"model": name, "position": position, "rmse": score})
     spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/model/chosen")
     return name
 
 
-def chosen_model(spark: SparkSession, data_dir: str):
-    """The candidate the leaderboard picks (lowest rmse, ties to the earlier)."""
-    name = chosen_name(spark, data_dir, lambda: best_model_name(_leaderboard(spark, data_dir))[0])
-    return name, fitted(spark, data_dir, name)
+def saved_best(spark: SparkSession, data_dir: str) -> tuple[TrainingState, RulModel] | None:
+    """The saved model and training state of the present tables, or None without one."""
+    root = fitted_root(spark, data_dir, *CHOICE_TABLES)
+    try:
+        saved = spark.read.text(f"{root}/model/chosen").first()
+    except AnalysisException:
+        return None
+    if saved is None:
+        return None
+    name, state = json.loads(saved[0])["model"], TrainingState.load(spark, root)
+    path = f"{root}/model/{name}"
+    if name == LinearRul.name:
+        return state, load_linear(spark, path)
+    if name == KernelSvrRul.name:
+        return state, KernelSvrRul.load(spark, path)
+    return state, load_tree_model(name, state.features, path)
+
+
+def chosen_scorer(spark: SparkSession, data_dir: str) -> tuple[TrainingState, RulModel]:
+    """Training state and model of the candidate that the leaderboard picks (lowest rmse, ties
+    to the earlier). A saved one is loaded; candidates are only fitted if none matches the tables."""
+
+    def load_or_fit():
+        found = saved_best(spark, data_dir)
+        if found is None:
+            save_best(spark, data_dir, _write_leaderboard(spark, data_dir))
+            found = saved_best(spark, data_dir)
+        return found
+
+    return remember(spark, data_dir, "chosen", load_or_fit, CHOICE_TABLES)
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,10 +256,27 @@ def end_to_end_rul_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_rul_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every service unit's last observation with the chosen model and
     write predicted remaining life and failure cycle."""
-    state = training_state(spark, data_dir)
-    _, model = chosen_model(spark, data_dir)
+    state, model = chosen_scorer(spark, data_dir)
     scored = evaluate.score_last_observation(tables.service_cycles(spark, data_dir), state, model)
-    forecast = scored.select(
-        UNIT, "last_cycle", PREDICTION, (F.col("last_cycle") + F.col(PREDICTION)).alias("predicted_failure_cycle")
-    )
-    return write_table(forecast, f"{state_root(spark, data_dir)}/forecast")
+    return write_table(_with_failure_cycle(scored), f"{state_root(spark, data_dir)}/forecast")
+
+
+def _with_failure_cycle(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("predicted_failure_cycle", F.col("last_cycle") + F.col(PREDICTION))
+
+
+def score_text_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted remaining life of every engine in the delivered test files.
+
+    The chosen model and its training state are loaded, never fitted on a delivery. Engines of
+    different deliveries are different ones, whatever their numbers. Scoring a delivery again
+    replaces its rows in the written forecast.
+    """
+    state, model = chosen_scorer(spark, data_dir)
+    raw = tables.raw_lines(spark, data_dir)
+    accepted, _ = parse.split_telemetry(raw)
+    keys = ("delivery", UNIT)
+    scored = evaluate.score_last_observation(accepted.where(F.col("file_kind") == "test"), state, model, keys)
+    path = f"{state_root(spark, data_dir)}/text/forecast"
+    written = write_deliveries(_with_failure_cycle(scored), parse.deliveries(raw), path)
+    return written.select(*keys, "last_cycle", PREDICTION, "predicted_failure_cycle")

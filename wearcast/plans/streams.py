@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearcast.plans.context import fitted, state_root, training_state
+from wearcast.plans.context import fitted, fitted_root, state_root, training_state
 from wearcast.streaming import jobs
 from wearcast.streaming.feed import table_feed
 
@@ -21,6 +21,11 @@ def _out(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(state_root(spark, data_dir), "streams")
 
 
+def _scored_out(spark: SparkSession, data_dir: str) -> str:
+    # The stream stores predictions, so a model fitted on other runs starts a new one.
+    return os.path.join(fitted_root(spark, data_dir, "engine_runs"), "streams")
+
+
 def service_feed_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a table holding each engine reading once."""
     return jobs.dedup_ingest(table_feed(spark, data_dir), _out(spark, data_dir))
@@ -35,11 +40,11 @@ def streaming_rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling spread of least-squares predictions per point, from the feed."""
     state = training_state(spark, data_dir)
     model = fitted(spark, data_dir, "linear")
-    return jobs.rolling_points(table_feed(spark, data_dir), state, model, _out(spark, data_dir))
+    return jobs.rolling_points(table_feed(spark, data_dir), state, model, _scored_out(spark, data_dir))
 
 
 def live_rul_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engine's latest predicted remaining life, spread and warning, live."""
     state = training_state(spark, data_dir)
     model = fitted(spark, data_dir, "linear")
-    return jobs.live_monitor(table_feed(spark, data_dir), state, model, _out(spark, data_dir))
+    return jobs.live_monitor(table_feed(spark, data_dir), state, model, _scored_out(spark, data_dir))

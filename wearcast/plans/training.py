@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wearcast.operators import explore, features, labels, quality
 from wearcast.operators.features import scale_features
 from wearcast.operators.stages import DeadSensorDropper, RangeScaler, RulLabeler
-from wearcast.plans.context import labelled_runs, state_root, training_state
+from wearcast.plans.context import fitted_root, labelled_runs, state_root, training_state
 from wearcast.schema import CYCLE, DEFAULT_CAP, LABEL, MEASUREMENTS, RECEIVED, SENSORS, UNIT
 from wearcast.sources.sinks import write_table
 from wearcast.sources import tables
@@ -148,7 +148,7 @@ def sliding_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preparation_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{state_root(spark, data_dir)}/preparation"
+    return f"{fitted_root(spark, data_dir, 'engine_runs')}/preparation"
 
 
 def prepare_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,6 @@ def prepare_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.engine_runs(spark, data_dir)
     prep = Pipeline(stages=[DeadSensorDropper(list(MEASUREMENTS)), RangeScaler(list(MEASUREMENTS))]).fit(runs)
     prep.write().overwrite().save(preparation_path(spark, data_dir))
-    training_state(spark, data_dir).save(spark, state_root(spark, data_dir))
     features = [c for c in MEASUREMENTS if c not in prep.stages[0].getDroppedCols()]
     table = RulLabeler(DEFAULT_CAP).transform(prep.transform(runs)).select(UNIT, CYCLE, *features, LABEL)
     return write_table(table, f"{state_root(spark, data_dir)}/training_features")
