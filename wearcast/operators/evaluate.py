@@ -77,8 +77,13 @@ def leaderboard(
             F.lit(name).alias("model"), F.lit(position).cast("int").alias("position"), "n_units", "rmse", "r2"
         )
         rows = metrics if rows is None else rows.unionByName(metrics)
+    return mark_best(rows)
+
+
+def mark_best(board: DataFrame) -> DataFrame:
+    """``is_best`` on the candidate with the smallest rmse, ties to the earlier position."""
     w = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col("position"))
-    return rows.withColumn("is_best", F.row_number().over(w) == 1)
+    return board.withColumn("is_best", F.row_number().over(w) == 1)
 
 
 # Bands of true remaining life for error reports: upper bounds, inclusive.

@@ -124,13 +124,20 @@ def fitted(spark: SparkSession, data_dir: str, name: str) -> RulModel:
     return _memo(key, make)
 
 
-def fit_candidates(spark: SparkSession, data_dir: str, names=CANDIDATES) -> dict[str, RulModel]:
-    """Fit the named candidates on the shared training set, concurrently.
+def fit_each(train: DataFrame, features, names=CANDIDATES) -> dict[str, RulModel]:
+    """Fit the named candidates on one training set, concurrently.
 
     Each fit is a sequence of Spark jobs; running them from separate driver
     threads lets the scheduler interleave them, so short boosting jobs fill
-    the cores that a forest level leaves idle. Fits already made are reused.
+    the cores that a forest level leaves idle.
     """
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {n: pool.submit(_FITTERS[n], train, features, LABEL) for n in names}
+    return {n: f.result() for n, f in futures.items()}
+
+
+def fit_candidates(spark: SparkSession, data_dir: str, names=CANDIDATES) -> dict[str, RulModel]:
+    """The named candidates on the shared training set. Fits already made are reused."""
     training_features(spark, data_dir)
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         futures = {n: pool.submit(fitted, spark, data_dir, n) for n in names}
