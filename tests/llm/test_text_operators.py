@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -250,18 +251,39 @@ def test_names_without_title(spark):
     # All persons here are made up for the test.
     texts = [
         "Erika wrote. Frau Erika Muster called. Muster said that MUSTER's Musterhaus is Frau Muster's.",
-        "Muster and Erika stay without a title.",
+        "Muster and Erika have no title in this text, and Bo has none anywhere.",
         "Ms Anna-Lena Groß met Mr Anna; GROSS, Anna-Lena, Anna",
     ]
     rows = {r.doc_id: r for r in pii.replace_personal_data(table(spark, texts), "key").collect()}
     first, surname = rows[0].text.split()[3:5]
     assert {first, surname}.isdisjoint({"Erika", "Muster"})
     assert rows[0].text == f"{first} wrote. Frau {first} {surname} called. {surname} said that {surname}'s Musterhaus is Frau {surname}'s."
-    assert rows[0].n_replaced == 5 and rows[1].text == texts[1]
+    assert rows[0].n_replaced == 5
+    assert rows[1].text == f"{surname} and {first} have no title in this text, and Bo has none anywhere."
     _, double, family, _, _, single, *rest = rows[2].text.replace(";", "").replace(",", "").split()
     assert rest == [family, double, single] and {double, family, single}.isdisjoint({"Anna-Lena", "Groß", "Anna"})
 
 
+def test_academic_titles_and_numbers_of_other_countries(spark):
+    # Persons and numbers are made up for the test; the IBAN is the usual example.
+    texts = [
+        "Dr. Anna Schmidt and Frau Anna Schmidt, Prof. Dr. Weber",
+        "+49 30 1234567; 06 12 34 56 78; +14155552671; DE89 3704 0044 0532 0130 00; GB82WEST12345698765432",
+        "version 1.2.3.4, order 12 345 6789",
+    ]
+    rows = {r.doc_id: r for r in pii.replace_personal_data(table(spark, texts), "key").collect()}
+    _, first, family, _, _, *again, _, _, weber = rows[0].text.replace(",", "").split()
+    assert again == [first, family] and {first, family, weber}.isdisjoint({"Anna", "Schmidt", "Weber"}) and first.endswith("na")
+    assert rows[0].n_replaced == 3 and rows[1].n_replaced == 5 and rows[2].text == texts[2]
+    shape = lambda text: re.sub("[A-Z]", "A", re.sub("[0-9]", "9", text))
+    assert shape(rows[1].text) == shape(texts[1])
+    for drawn, old in zip(rows[1].text.split("; "), texts[1].split("; "), strict=True):
+        assert drawn != old
+        if old[0] not in "+0":
+            plain = drawn.replace(" ", "")
+            assert plain[:2] == old[:2] and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_secrets_in_all_spellings(spark):
     # All secrets here are made up for the test.
     forms = ["password={}", 'token = "{}"', 'TOKEN = "{}"', 'token="{}"', "Password: {}.", "api_key = {}", "API-Key:'{}'", '{{"access_token": "{}"}}', "token == '{}'"]

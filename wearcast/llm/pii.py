@@ -22,17 +22,24 @@ ANNOUNCED = rf"{SECRET_WORD}[\"']?\h*+[:=]++>?+\h*+[\"']?"
 VALUE = r"(?:(?<=\")[^\p{L}\p{N}\"\n]*+[\p{L}\p{N}][^\"\n]*+(?=\")|(?<=')[^\p{L}\p{N}'\n]*+[\p{L}\p{N}][^'\n]*+(?=')|[^\s\"']*[\p{L}\p{N}])"
 SECRET = rf"(?<!\w)AKIA[A-Z0-9]{{16}}(?!\w)|{ANNOUNCED}{VALUE}"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+# Four numbers after a word like "version" are no address.
+ADDRESS = r"(?<![\w.])(?<!(?i:version|release|build|section) )(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 IDENTITY = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
-PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])"
+# With a country code, as ten digits in three groups, or as five pairs.
+PHONE = (
+    r"(?<![\w.])(?:\+\d{1,3}(?:[ ./-]?(?:\(\d{1,4}\)|\d)){6,13}"
+    r"|(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d{2}){4})(?![\w-])"
+)
 # Titles that announce a name, by gender.
 MEN = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "Господин")
 WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "Госпожа")
-TITLE = rf"(?<![\w\p{{L}}])(?:{'|'.join(MEN + WOMEN)})\.? "
+ACADEMIC = ("Dr", "Prof", "Professor", "Professorin", "Доктор", "доктор")
+TITLE = rf"(?<![\w\p{{L}}])(?:(?:{'|'.join(MEN + WOMEN + ACADEMIC)})\.? ){{1,3}}"
 # A capitalised word without a possessive ending.
 PROPER = r"\p{Lu}[\p{L}'-]+(?<!'s|['-])"
 NAME = rf"{TITLE}{PROPER}(?: {PROPER})?"
-ENTITY = "|".join((EMAIL, SECRET, CARD, ADDRESS, IDENTITY, PHONE, NAME))
+ENTITY = "|".join((EMAIL, SECRET, IBAN, CARD, ADDRESS, IDENTITY, PHONE, NAME))
 # Only texts with one of these can hold an entity.
 HINT = rf"[0-9@]|{SECRET_WORD}|{TITLE}"
 
@@ -70,6 +77,7 @@ def _kind(entity: Column) -> Column:
     return (
         F.when(entity.rlike(f"^(?:{EMAIL})$"), "email")
         .when(entity.rlike(f"^(?:{ADDRESS})$"), "address")
+        .when(entity.rlike(f"^(?:{IBAN})$"), "iban")
         .when(entity.rlike(f"^(?:{CARD})$"), "card")
         .when(entity.rlike(f"^(?:{IDENTITY})$"), "identity")
         .when(entity.rlike(f"^(?:{PHONE})$"), "phone")
@@ -82,7 +90,9 @@ def identities(entity: Column) -> Column:
     """What an entity names, written alike for all its spellings: an array of strings
     that start with a kind. A person's surname and first name stand apart."""
     names = F.split(F.lower(F.regexp_replace(entity, f"^{TITLE}", "")), " ")
-    man = entity.rlike(f"^(?:{'|'.join(MEN)})[. ]")
+    # An academic title tells no gender; there the ending of the first name decides.
+    woman = entity.rlike(f"^(?:{TITLE})?.*(?<![\\w\\p{{L}}])(?:{'|'.join(WOMEN)})[. ]")
+    man = entity.rlike(f"(?<![\\w\\p{{L}}])(?:{'|'.join(MEN)})[. ]") | (~woman & ~F.element_at(names, 1).rlike("[aeiая]$"))
     surname = F.concat(F.lit("surname "), F.element_at(names, -1))
     first = F.concat(F.when(man, "man ").otherwise("woman "), F.element_at(names, 1))
     kind = _kind(entity)
@@ -90,6 +100,7 @@ def identities(entity: Column) -> Column:
         F.when(kind == "name", F.when(F.size(names) > 1, F.array(first, surname)).otherwise(F.array(surname)))
         .when(kind == "email", F.array(F.concat(F.lit("email "), F.lower(entity))))
         .when(kind == "phone", F.array(F.concat(F.lit("phone "), F.right(_digits(entity), F.lit(10)))))
+        .when(kind == "iban", F.array(F.concat(F.lit("iban "), F.replace(entity, F.lit(" "), F.lit("")))))
         .when(kind.isin("card", "identity"), F.array(F.concat(kind, F.lit(" "), _digits(entity))))
         .when(kind == "secret", F.array(F.concat(F.lit("secret "), F.regexp_replace(entity, f"^{ANNOUNCED}", ""))))
         .otherwise(F.array(F.concat(kind, F.lit(" "), entity)))
@@ -118,6 +129,17 @@ def _like(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), char), "")
 
 
+def _valid_iban(country: Column, account: Column) -> Column:
+    """An IBAN with the check digits of its country and account: the number is 1 modulo 97."""
+
+    def add(total, c):
+        value = F.when(c.between("0", "9"), F.ascii(c) - 48).otherwise(F.ascii(c) - 55)
+        return F.pmod(total * F.when(value > 9, 100).otherwise(10) + value, F.lit(97))
+
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), add)
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+
+
 def _invented(kind: Column, value: Column, digest: Column, retry: Column) -> Column:
     """A made-up name of four syllables, and one more for each retry."""
     cyrillic = value.rlike(r"\p{IsCyrillic}")
@@ -147,6 +169,7 @@ def surrogate(identity: Column, retry: Column, key: str) -> Column:
             F.when(kind == "email", F.concat(F.regexp_replace(like, r"\.[^.]*$", ""), F.lit(".example")))
             .when(kind == "address", address)
             .when(kind == "card", F.when(F.call_function("luhn_check", value), F.get(valid, F.lit(0))).otherwise(card))
+            .when(kind == "iban", _valid_iban(F.left(value, F.lit(2)), F.substr(like, F.lit(5))))
             .when(kind.isin("phone", "identity"), like)
             .when(kind == "secret", F.when(value.rlike("^AKIA[A-Z0-9]{16}$"), access).otherwise(secret))
             .otherwise(_invented(kind, value, digest, x["retry"]))
@@ -171,9 +194,12 @@ def _written(entity: Column, surrogates: Column) -> Column:
             place = F.length(digits) - after
             return F.when(c.between("0", "9") & (place > 0), F.substr(digits, place, F.lit(1))).otherwise(c)
 
+        # Spaces of an IBAN stay where they are.
+        spaced = lambda c, k: F.when(c == " ", c).otherwise(F.substr(digits, F.length(F.replace(F.left(source, k + 1), F.lit(" "), F.lit(""))), F.lit(1)))
         name = F.array_join(F.transform(drawn, lambda s: F.initcap(value(s))), " ")
         return (
             F.when(F.get(drawn, F.lit(0)).rlike("^(card|phone|identity) "), F.array_join(F.transform(F.split(source, ""), digit), ""))
+            .when(F.get(drawn, F.lit(0)).startswith("iban "), F.array_join(F.transform(F.split(source, ""), spaced), ""))
             .when(F.get(drawn, F.lit(0)).rlike("^(man|woman|surname) "), F.concat(F.regexp_extract(source, f"^{TITLE}", 0), name))
             .when(F.get(drawn, F.lit(0)).startswith("secret "), F.concat(F.regexp_extract(source, f"^{ANNOUNCED}", 0), digits))
             .otherwise(digits)
@@ -199,29 +225,51 @@ def _retries(known: DataFrame, key: str, scratch: Scratch) -> DataFrame:
         )
 
 
+def _mentions(docs: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
+    """Names that stand in texts with or without a title: ``(_llm_text, written, identity)``.
+
+    A word is a name if any text has it after a title. Capitalised words of all texts are joined
+    with these names, so a person is found in every text that mentions them.
+    """
+    word = F.upper(F.substring_index("identity", " ", -1))
+    names = found.where(F.col("identity").rlike("^(man|woman|surname) ")).groupBy(word.alias("_name")).agg(F.min("identity").alias("identity"))
+    names = scratch.save(names)
+    if names.isEmpty():
+        return docs.select(F.xxhash64("text").alias("_llm_text"), F.lit("").alias("written"), F.lit("").alias("identity")).limit(0)
+    capital = F.array_distinct(F.regexp_extract_all("text", F.lit(rf"(?<![\p{{L}}\p{{N}}_]){PROPER}"), F.lit(0)))
+    words = docs.select(F.xxhash64("text").alias("_llm_text"), F.explode(capital).alias("written"))
+    return words.withColumn("_name", F.upper("written")).join(small_side(names), "_name").select("_llm_text", "written", "identity").distinct()
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, plus ``n_replaced`` (long).
 
-    Finds e-mail and IP addresses, card, phone and identity numbers, access keys, what
-    follows words like "password:" or "api_key =", and names after a title. Where a text has
-    a titled name, its first name and surname are replaced wherever else they stand there. Rows stay as they are otherwise; a null
-    text stays null, and repeated texts get the same surrogates. An existing column
-    ``n_replaced`` is replaced.
+    Finds e-mail and IP addresses, card, bank account, phone and identity numbers, access keys,
+    what follows words like "password:" or "api_key =", and names after a title. A first name or
+    surname that stands after a title in any text is replaced in all texts, wherever it is a word
+    with a capital letter. Rows stay as they are otherwise; a null text stays null, and repeated
+    texts get the same surrogates. An existing column ``n_replaced`` is replaced.
     """
     scratch = Scratch(docs.sparkSession)
     found = docs.select(F.xxhash64("text").alias("_llm_text"), F.explode(entities("text")).alias("entity")).distinct()
     found = scratch.save(found.select("_llm_text", F.explode(identities(F.col("entity"))).alias("identity")))
     retries = _retries(scratch.save(found.select("identity").distinct()), key, scratch)
+    mentions = scratch.save(_mentions(docs, found, scratch))
     again = F.map_from_entries(F.collect_set(F.struct("identity", "retry"))).alias("_llm_retries")
-    again = scratch.save(found.join(retries, "identity").groupBy("_llm_text").agg(again))
+    everywhere = found.union(mentions.select("_llm_text", "identity"))
+    again = scratch.save(everywhere.join(retries, "identity").groupBy("_llm_text").agg(again))
+    known = mentions.groupBy("_llm_text").agg(F.collect_set("written").alias("_llm_names"), F.collect_set("identity").alias("_llm_known"))
     marked = docs.withColumn("_llm_text", F.xxhash64("text")).join(small_side(again), "_llm_text", "left")
-    marked = marked.withColumn("_llm_found", entities("text")).withColumn("_llm_names", _names(F.col("_llm_found")))
+    marked = marked.join(small_side(scratch.save(known)), "_llm_text", "left").withColumn("_llm_found", entities("text"))
+    none = F.array().cast("array<string>")
+    marked = marked.withColumn("_llm_names", F.array_union(_names(F.col("_llm_found")), F.coalesce("_llm_names", none)))
     named = F.size("_llm_names") > 0
     marked = marked.withColumn("_llm_pattern", F.when(named, _with_mentions(F.col("_llm_names"))))
+    # Persons that the text itself has after a title come before namesakes in other texts.
     persons = F.flatten(F.transform(F.filter("_llm_found", lambda e: e.rlike(f"^{TITLE}")), identities))
-    marked = marked.withColumn("_llm_persons", F.when(named, persons).otherwise(F.array().cast("array<string>")))
-    mentions = F.regexp_extract_all("text", F.col("_llm_pattern"), F.lit(0))
-    marked = marked.withColumn("_llm_found", F.when(named, mentions).otherwise(F.col("_llm_found")))
+    marked = marked.withColumn("_llm_persons", F.when(named, F.concat(persons, F.coalesce("_llm_known", none))).otherwise(none))
+    mentioned = F.regexp_extract_all("text", F.col("_llm_pattern"), F.lit(0))
+    marked = marked.withColumn("_llm_found", F.when(named, mentioned).otherwise(F.col("_llm_found")))
 
     def replaced(entity):
         retry = lambda i: F.coalesce(F.try_element_at("_llm_retries", i), F.lit(0))

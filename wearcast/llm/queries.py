@@ -9,7 +9,8 @@ from wearcast.llm import chat, codes, decontaminate, digests, embeddings, lines,
 from wearcast.llm.scratch import Scratch
 from wearcast.sources.tables import read_table
 
-SURROGATE_KEY = "corpus-surrogates"
+# Session setting with the secret that surrogates depend on.
+SURROGATE_KEY = "wearcast.surrogates.key"
 
 
 def fold(parts: int) -> Column:
@@ -50,9 +51,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with personal data and secrets replaced by surrogates."""
+    """Documents with personal data and secrets replaced by surrogates.
+
+    The secret key comes from the session setting ``wearcast.surrogates.key``. Whoever knows it can
+    test guesses against the surrogates, so it has no default.
+    """
+    key = spark.conf.get(SURROGATE_KEY, None)
+    if not key:
+        raise ValueError(f"set {SURROGATE_KEY} to a secret of your own")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pii.replace_personal_data(docs, SURROGATE_KEY)
+    return pii.replace_personal_data(docs, key)
 
 
 def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
