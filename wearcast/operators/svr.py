@@ -127,7 +127,11 @@ def fit_svr(
     delta: float = 1e-4,
     seed: int = 42,
 ) -> KernelSvrRul:
-    """Fit the approximate kernel SVR on rows with every feature present."""
+    """Fit the approximate kernel SVR on rows with every feature present.
+
+    ``passes`` also acts as regularisation: where glitches stretch the features' ranges, the
+    settled fit follows the median of the capped label and predicts worse than an earlier one.
+    """
     features = list(features)
     rows = complete_rows(train, features + [label]).select(
         *[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias(label)
