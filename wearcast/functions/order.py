@@ -82,3 +82,50 @@ def ranked_values(df: DataFrame, ranks: dict[str, Iterable[int]], bounds: dict[s
                 before, row = before + n, next(counted, None)
         open_ranks = later
     return found
+
+
+def weighted_quantiles(df: DataFrame, shares: dict[str, Iterable[float]], weight: str, buckets: int = BUCKETS) -> dict:
+    """``{(column, share): value}``: the smallest cell up to which that share of the column's weight lies.
+
+    ``weight`` names the column with each row's weight. NULL cells have none, and a column without
+    cells has no entries. Each scan sums the weights in the buckets of every range still open.
+    """
+    held = lambda c: F.sum(F.when(F.col(c).isNotNull(), F.col(weight)))
+    stats = df.agg(*[f(c) for c in shares for f in (F.min, F.max, held)]).first()
+    found, searched = {}, []
+    for i, (column, wanted) in enumerate(shares.items()):
+        low, high, total = stats[3 * i : 3 * i + 3]
+        if low is not None:
+            # The sums of weights are rounded; a share that they reach but for rounding is reached.
+            searched += [(column, share, low, high, 0.0, share * total * (1 - 1e-9)) for share in wanted]
+    while searched:
+        found.update({(column, share): low for column, share, low, high, _, _ in searched if low == high})
+        searched = [s for s in searched if s[2] != s[3]]
+        cells = [
+            F.when(
+                F.col(column).between(low, high),
+                F.struct(
+                    F.lit(k).alias("range"),
+                    F.floor((F.col(column) - low) / (high - low) * buckets).alias("bucket"),
+                    F.col(column).alias("value"),
+                    F.col(weight).alias("weight"),
+                ),
+            )
+            for k, (column, _, low, high, _, _) in enumerate(searched)
+        ]
+        if not cells:
+            break
+        inside = df.select(F.inline(F.filter(F.array(*cells), lambda c: c.isNotNull())))
+        counted = sorted(inside.groupBy("range", "bucket").agg(F.sum("weight"), F.min("value"), F.max("value")).collect())
+        narrower = []
+        for k, (column, share, _, _, before, target) in enumerate(searched):
+            own = [row[2:] for row in counted if row[0] == k]
+            for held_here, low, high in own[:-1]:
+                if before + held_here >= target:
+                    break
+                before += held_here
+            else:
+                _, low, high = own[-1]
+            narrower.append((column, share, low, high, before, target))
+        searched = narrower
+    return found

@@ -6,9 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearcast.plans import comparison, fleet, monitoring, profiling, repair, scoring, streams, text, training
+from wearcast.plans import (
+    comparison, fleet, gathering, monitoring, profiling, reliability, repair, scoring, selection, streams, text, training,
+)
 
-JOB_MODULES = (training, profiling, repair, scoring, monitoring, fleet, comparison, text, streams)
+JOB_MODULES = (training, profiling, repair, scoring, monitoring, fleet, reliability, selection, comparison, gathering, text, streams)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

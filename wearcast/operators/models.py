@@ -125,6 +125,12 @@ class TreeRul(RulModel):
             out_col, F.when(all_present(self.features), F.col("_prediction"))
         ).drop("_features", "_prediction")
 
+    def errors_by_round(self, df: DataFrame, label: str = LABEL) -> list[float]:
+        """Mean squared error on ``df`` of a boosted model's first tree, first two trees, and so on."""
+        rows = VectorAssembler(inputCols=self.features, outputCol="_features").transform(complete_rows(df, [*self.features, label]))
+        scored = rows.select("_features", F.col(label).cast("double").alias(label))
+        return self.model.evaluateEachIteration(scored, "squared")
+
     def save(self, path: str, spark=None) -> None:
         self.model.write().overwrite().save(path)
 
