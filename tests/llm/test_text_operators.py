@@ -144,8 +144,8 @@ def test_repeated_passages_match_brute_force(spark, odd_docs):
                 gone.update(range(at, at + 20))
             seen.add(window)
         expected[k] = (" ".join(w for i, w in enumerate(words) if i not in gone), len(words), len(gone))
-    for bits in (substrings.FILTER_BITS, 6):
-        rows = substrings.remove_repeated_passages(table(spark, texts), filter_bits=bits).collect()
+    for bits, common in ((substrings.FILTER_BITS, substrings.COMMON), (6, 3), (substrings.FILTER_BITS, 4)):
+        rows = substrings.remove_repeated_passages(table(spark, texts), filter_bits=bits, common=common).collect()
         assert {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in rows} == expected
     odd = substrings.remove_repeated_passages(odd_docs).collect()
     assert sorted(r.n_words for r in odd) == [0, 0, 0, 0, 1, 3, 3, 3, 60_000]

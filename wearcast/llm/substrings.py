@@ -4,7 +4,9 @@ To find repeated windows of 20 words, windows of half that length are counted fi
 and only those that repeat are extended to full length. Of the half-length windows
 inside a full one, the one with the smallest hash stands for it; equal windows choose
 the same one, so about one in six words needs counting. Full windows then meet under
-the hash of that half window, and every occurrence but the earliest is removed.
+the hash of that half window, and every occurrence but the earliest is removed. Full
+windows around a very common half window meet under hashes of their own, so they are
+spread over all tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ WINDOW = 20
 # Size of the filter of repeated half windows: 8 MB, whatever the input. When it fills up,
 # more windows are shuffled, and the result stays the same.
 FILTER_BITS = 26
+# A half window is common from this many occurrences on.
+COMMON = 10_000
+COMMON_BITS = 22
 LAST_ID = 2**63 - 1
 
 
@@ -69,15 +74,19 @@ def _found(half, doc, row, start, n, offsets, values):
     return pa.RecordBatch.from_arrays([*columns, lists], ["half", "doc", "row", "start", "n", "windows"])
 
 
-def _candidates(batches, size: int, repeated: np.ndarray):
+def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes a bit set of :func:`_filter` may hold; equal hashes get equal answers."""
+    spot = hashes & np.uint64(len(bits) * 64 - 1)
+    return (bits[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _candidates(batches, size: int, repeated: np.ndarray, common: np.ndarray):
     """Windows whose half window repeats. Those that repeat an earlier one of the same
     slice are settled here (no ``windows``), so a passage that fills a third of the
     corpus leaves each slice once."""
-    bits = np.uint64(len(repeated) * 64 - 1)
     for part in slices(batches):
         starts, text, full, _, half, text_of_word = _windows(part, size)
-        spot = half & bits
-        hit = (repeated[(spot >> np.uint64(6)).astype(np.int64)] >> (spot & np.uint64(63))) & np.uint64(1) == 1
+        hit = _holds(repeated, half)
         starts, text, full, half = starts[hit], text[hit], full[hit], half[hit]
         begin = np.searchsorted(text_of_word, np.arange(part.num_rows))
         doc, row = part.column("doc").to_numpy()[text], part.column("row").to_numpy()[text]
@@ -88,6 +97,7 @@ def _candidates(batches, size: int, repeated: np.ndarray):
         first, n = _runs(doc[later], row[later], start[later])
         yield _found(row[later][first], doc[later][first], row[later][first], start[later][first], n, np.zeros(len(n) + 1), full[:0])
         doc, row, start, full, half = (x[~later] for x in (doc, row, start, full, half))
+        half = np.where(_holds(common, half), full, half)
         # One row per half window, with the full windows that it stands for.
         first, _ = _runs(doc, mix(row.view(np.uint64) ^ half), start)
         offsets = np.append(first, len(start))
@@ -134,7 +144,9 @@ def _filter(repeated: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, filter_bits: int = FILTER_BITS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW, filter_bits: int = FILTER_BITS, common: int = COMMON
+) -> DataFrame:
     """``docs`` with ``kept`` (string), ``n_words`` and ``n_removed`` (long).
 
     A word is removed if some window of ``window`` words covers it whose word sequence
@@ -150,11 +162,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, filter_bits:
         F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("doc"), F.xxhash64("text").alias("row"), "text"
     )
     counted = texts.select("text").mapInArrow(lambda batches: _half_windows(batches, window), "half long, n long")
-    repeated = scratch.save(counted.groupBy("half").agg(F.sum("n").alias("n")).where("n > 1").select("half"))
-    known = spark.sparkContext.broadcast(_filter(repeated, filter_bits))
+    repeated = scratch.save(counted.groupBy("half").agg(F.sum("n").alias("n")).where("n > 1"))
+    known = spark.sparkContext.broadcast((_filter(repeated, filter_bits), _filter(repeated.where(F.col("n") >= common), COMMON_BITS)))
     columns = "half long, doc long, row long, start int, n int, windows array<long>"
     runs = (
-        texts.mapInArrow(lambda batches: _candidates(batches, window, known.value), columns)
+        texts.mapInArrow(lambda batches: _candidates(batches, window, *known.value), columns)
         .repartition("half")
         .sortWithinPartitions("half", "doc", "start", "row")
         .mapInArrow(_settle, "doc long, row long, start int, n int")
