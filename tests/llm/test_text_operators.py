@@ -190,6 +190,21 @@ def test_edited_copies_beside_exact_ones_are_found(spark):
     assert found == {0: 1.0, 1: 0.7, 2: 1.0}
 
 
+def test_common_phrases_are_no_seeds_and_repeated_edits_stay_found(spark):
+    draw = random.Random(8)
+    item = ["".join(draw.choice("abcdefghijkl") for _ in range(5)) for _ in range(36)] + "at the end of the day".split()
+    # Made-up leaks: one edit of the item in 40 documents makes the triples that it kept common.
+    edited = " ".join("other" if k % 4 == 3 else word for k, word in enumerate(item))
+    texts = pa.array([" ".join(item), *[f"{k} {edited}" for k in range(40)], *[f"{k} says at the end of the day {k}" for k in range(60)], None, ""])
+    items, part = decontaminate.Items([0], pa.array([" ".join(item)])), pa.RecordBatch.from_arrays([texts], ["text"])
+    counts = decontaminate.triple_counts(part, items)
+    assert sorted(counts) == [0] * 36 + [60] * 4
+    items.keep_rare(counts)
+    assert len(items.seed) == 36 and items.place.max() == 35
+    found = decontaminate.benchmark_copies(table(spark, texts.to_pylist()), spark.createDataFrame([(0, " ".join(item))], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [*range(41)]
+
+
 def test_capitalised_copies_with_accents_are_found(spark):
     items = ["été où élève à Noël reçoit", "größe straße süß weiß über fußball", "привет это новый тест для всех"]
     docs = table(spark, [item.upper() for item in items])

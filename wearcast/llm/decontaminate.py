@@ -1,9 +1,10 @@
 """Documents that contain test items, also paraphrased or edited.
 
-Every word triple of a test item is a seed, however often the corpus has it: an item that
-leaked into many documents makes its own triples common. Where a document shares a seed
-with an item, the passage around it is aligned with the item by Smith-Waterman, and the
-share of the best possible score tells whether it is a copy. Passages that hold too few of
+The rare word triples of a test item are its seeds. How common a triple is, is counted over all
+documents but those that look like copies of the item, since an item that leaked into many
+documents makes its own triples common. Where a document shares a seed with an item, the
+passage around it is aligned with the item by Smith-Waterman, and the share of the best
+possible score tells whether it is a copy. Passages that hold too few of
 the item's words to reach the least score are not aligned.
 """
 
@@ -15,9 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.llm.scratch import Scratch, small_side
-from wearcast.llm.words import slices, text_bytes, window_hashes, word_hashes
+from wearcast.llm.words import mix, slices, text_bytes, window_hashes, word_hashes
 
 SEED_WORDS = 3
+# A triple is common if over this many times as many documents have it as have the item's median
+# triple, so at least half of an item's triples are seeds.
+COMMON_TIMES = 8
+# Documents with this share of an item's triples look like copies of it.
+COPY_SHARE = 0.2
 THRESHOLD = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Words of test items that are searched for at once (some 100 MB a task); more items take further passes.
@@ -48,10 +54,21 @@ class Items:
         self.place = np.flatnonzero(whole)
         self.item, self.seed = item[self.place], hashes[self.place]
         order = np.argsort(self.seed, kind="stable")
-        self.place, self.item, self.seed = self.place[order], self.item[order], self.seed[order]
+        self._keep(order)
+
+    def _keep(self, chosen: np.ndarray) -> None:
+        self.place, self.item, self.seed = self.place[chosen], self.item[chosen], self.seed[chosen]
         self.known = np.zeros(1 << 24, bool)
         self.known[(self.seed & np.uint64(0xFFFFFF)).astype(np.int64)] = True
 
+    def keep_rare(self, counts: np.ndarray) -> None:
+        """Leave only the seeds that are rare, given the number of documents that have each."""
+        order = np.lexsort((counts, self.item))
+        begin = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
+        middle = np.minimum((begin[:-1] + begin[1:]) // 2, max(len(order) - 1, 0))
+        usual = np.maximum(counts[order][middle], 1) if len(order) else np.ones(len(self.ids), np.int64)
+        self._keep(np.flatnonzero(counts <= COMMON_TIMES * usual[self.item]))
+
     def hits(self, hashes: np.ndarray) -> np.ndarray:
         """Positions in ``hashes`` that hold a seed."""
         at = np.flatnonzero(self.known[(hashes & np.uint64(0xFFFFFF)).astype(np.int64)])
@@ -80,6 +97,29 @@ def word_share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return sum((a[:, k : k + 1] == b).any(axis=1).astype(np.int32) for k in range(a.shape[1]))
 
 
+def triple_counts(part: pa.RecordBatch, items: Items) -> np.ndarray:
+    """How many texts of a slice have each triple of an item but don't look like copies of the item."""
+    words, text = folded_words(part.column("text"))
+    hashes, whole = window_hashes(words, text, SEED_WORDS)
+    at = items.hits(hashes)
+    at = at[whole[at]]
+    # Each triple once a text, in the order of the texts.
+    at = np.sort(at[np.unique(mix(hashes[at] + mix(text[at].astype(np.uint64))), return_index=True)[1]])
+    lo, hi = np.searchsorted(items.seed, hashes[at]), np.searchsorted(items.seed, hashes[at], "right")
+    counts = np.zeros(len(items.seed), np.int64)
+    # Parts end with a text, so that all that it shares with an item is seen at once.
+    before = np.append(0, np.cumsum(hi - lo))[np.searchsorted(text[at], text[at])] // SHARED_SEEDS
+    edges = [0, *(np.flatnonzero(np.diff(before)) + 1), len(at)]
+    for begin, end in zip(edges, edges[1:], strict=False):
+        n = (hi - lo)[begin:end]
+        shared = np.repeat(lo[begin:end] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item = items.item[shared]
+        _, pair, held = np.unique(np.repeat(text[at[begin:end]], n) * len(items.ids) + item, return_inverse=True, return_counts=True)
+        triples = np.maximum(np.diff(items.begin)[item] - SEED_WORDS + 1, 1)
+        counts += np.bincount(shared[held[pair] < COPY_SHARE * triples], minlength=len(counts))
+    return counts
+
+
 def _passages(at: np.ndarray, hashes: np.ndarray, text: np.ndarray, items: Items):
     """Text index, item index and diagonal of the passages around shared seeds, in parts."""
     lo, hi = np.searchsorted(items.seed, hashes[at]), np.searchsorted(items.seed, hashes[at], "right")
@@ -120,6 +160,24 @@ def _matches(part: pa.RecordBatch, items: Items, threshold: float):
     return np.concatenate(found)
 
 
+def _corpus_counts(texts: DataFrame, items: Items) -> np.ndarray:
+    """The sum of :func:`triple_counts` over all texts. There are no more numbers than words in ``items``."""
+    sent = texts.sparkSession.sparkContext.broadcast(items)
+
+    def count(batches):
+        total = np.zeros(len(sent.value.seed), np.int64)
+        for part in slices(batches):
+            total += triple_counts(part, sent.value)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
+
+    found = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
+    sent.unpersist()
+    counts = np.zeros(len(items.seed), np.int64)
+    counts[found.column("seed").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
 def benchmark_copies(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, item_words: int = ITEM_WORDS) -> DataFrame:
     """Documents with a copy of a test item: ``doc_id, item_id, score, text_hash``.
 
@@ -141,6 +199,7 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, threshold: float = T
     for group in range(groups):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).toArrow().combine_chunks()
         held = Items(table.column("item_id").to_pylist(), pa.concat_arrays(table.column("text").chunks or [pa.array([], pa.string())]))
+        held.keep_rare(_corpus_counts(texts, held))
         sent = spark.sparkContext.broadcast(held)
 
         def search(batches, sent=sent):
