@@ -95,6 +95,18 @@ def test_quality_on_held_out_texts(labelled):
     assert np.mean([(r.score >= 0.3) == (r.doc_id % 4 > 0) for r in held_out]) > 0.97
 
 
+def test_quality_learns_from_words(spark):
+    """Made-up texts with the same surface: poor ones take a third of their words from an advertiser's."""
+    draw = random.Random(2)
+    words = ["".join(draw.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(600)]
+    word = lambda poor: draw.choice(words[:30] if poor and draw.random() < 0.3 else words)
+    texts = [(k, " ".join(word(k % 3 == 0) for _ in range(draw.randint(80, 400))), int(k % 3 > 0)) for k in range(500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs, docs.where("doc_id % 5 > 0"))
+    held_out = quality.score_quality(docs.where("doc_id % 5 = 0"), model).collect()
+    assert np.mean([(r.score >= 0.5) == (r.quality > 0) for r in held_out]) > 0.9
+
+
 def test_toxicity_on_held_out_texts(spark, labelled):
     docs, labels = labelled
     model = toxicity.fit_toxicity(docs, labels.where("doc_id % 3 > 0"))

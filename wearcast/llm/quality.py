@@ -1,7 +1,7 @@
 """Document quality by attention-based multiple-instance learning.
 
-A document is a bag of passages. Each passage is described by its surface statistics and
-encoded by a small network; a gated attention layer, trained from document labels alone,
+A document is a bag of passages. Each passage is described by its words and pairs of
+neighbouring words, hashed into columns, and by surface statistics, and encoded by a small network; a gated attention layer, trained from document labels alone,
 weighs the passages, and the weighted sum of their codes gives the document's score. So a
 document is judged by the passages that matter, at any length.
 """
@@ -19,6 +19,13 @@ PASSAGE_WORDS = 100
 # The network is fitted on at most this many labelled documents, chosen by hash.
 TRAINING_DOCS = 2_000
 
+# Columns that the words and word pairs of a passage are hashed into.
+WORD_COLUMNS = 256
+STATISTICS = 16
+COLUMNS = STATISTICS + WORD_COLUMNS
+# Weight of a word column beside a statistic; many equal columns would be learned by heart.
+WORD_WEIGHT = 0.3
+
 _CLASSES = np.zeros((6, 256), np.uint8)
 _CLASSES[0, 65:91] = 1  # capitals
 _CLASSES[1, 97:123] = 1  # small letters
@@ -29,7 +36,7 @@ _CLASSES[5, 128:] = 1  # letters beyond ASCII
 
 
 def passages(column: pa.Array, size: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Statistics of every passage and the index of its text. A text without words is one
+    """Description of every passage and the index of its text. A text without words is one
     passage of zeros."""
     data, offsets = text_bytes(column)
     starts, ends, text = word_spans(data, offsets)
@@ -40,7 +47,7 @@ def passages(column: pa.Array, size: int = PASSAGE_WORDS) -> tuple[np.ndarray, n
     empty = np.setdiff1d(np.arange(len(column)), text)
     passage = np.cumsum(new) - 1
     n = np.diff(np.append(first, len(starts)))
-    features = np.zeros((len(first) + len(empty), 16))
+    features = np.zeros((len(first) + len(empty), COLUMNS))
     if len(first):
         hashes = span_hashes(_BYTE[data], starts, ends)
         _, once, counts = np.unique(mix(hashes + passage.astype(np.uint64)), return_index=True, return_counts=True)
@@ -56,16 +63,29 @@ def passages(column: pa.Array, size: int = PASSAGE_WORDS) -> tuple[np.ndarray, n
         columns += [np.log1p(n), length / n, np.bincount(passage[once], minlength=len(first)) / n, top / n, total(same)]
         columns += [np.bincount(passage[1:][pair_once], minlength=len(first)) / n, total(closing[3]), total(closing[4])]
         columns += [total(ends - starts <= 2), total(_CLASSES[0, data[starts]])]
-        features[: len(first)] = np.stack(columns, axis=1)
+        features[: len(first), :STATISTICS] = np.stack(columns, axis=1)
+        features[: len(first), STATISTICS:] = _hashed_words(hashes, passage, n)
     return features, np.concatenate([text[first], empty]).astype(np.int64)
 
 
+def _hashed_words(hashes: np.ndarray, passage: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Words and word pairs of each passage, added up with hashed signs in hashed columns."""
+    inside = passage[1:] == passage[:-1]
+    pairs = mix(hashes[:-1] * np.uint64(3) + hashes[1:])[inside]
+    terms, owner = np.concatenate([hashes, pairs]), np.concatenate([passage, passage[1:][inside]])
+    column = (terms >> np.uint64(8)) % np.uint64(WORD_COLUMNS)
+    sign = np.where(terms & np.uint64(1), 1.0, -1.0)
+    sums = np.bincount(owner * WORD_COLUMNS + column.astype(np.int64), sign, len(n) * WORD_COLUMNS)
+    return sums.reshape(-1, WORD_COLUMNS) / np.sqrt(n)[:, None]
+
+
 class AttentionModel:
     """Gated attention over passage codes, with a logistic output."""
 
     def __init__(self, bags: list[np.ndarray], labels: np.ndarray, codes: int = 24, gates: int = 12, steps: int = 250, seed: int = 3):
         rows, bag = np.concatenate(bags), np.repeat(np.arange(len(bags)), [len(b) for b in bags])
         self.mean, self.scale = rows.mean(axis=0), rows.std(axis=0) + 1e-3
+        self.scale[STATISTICS:] /= WORD_WEIGHT
         draw = np.random.default_rng(seed)
         shapes = {"encode": (rows.shape[1] + 1, codes), "tanh": (codes, gates), "gate": (codes, gates), "attend": (gates,), "out": (codes + 1,)}
         self.w = {k: draw.normal(0, 0.3, s) for k, s in shapes.items()}
@@ -132,7 +152,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", trai
     table = training_sample(docs, labels, label, training_docs).mapInArrow(describe, "rows array<double>, label int").toArrow()
     if not table.num_rows:
         return None
-    bags = [np.asarray(x.values).reshape(-1, 16) for x in table.column("rows")]
+    bags = [np.asarray(x.values).reshape(-1, COLUMNS) for x in table.column("rows")]
     return AttentionModel(bags, table.column("label").to_numpy().astype(float))
 
 
