@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wearcast.llm import negatives
+from wearcast.llm.scratch import Scratch
 
 SCHEMA = "vec_id long, embedding array<double>, label int, id string"
 
@@ -46,3 +47,17 @@ def test_few_and_no_rows(spark):
     assert [tuple(r) for r in negatives.hard_negatives(table, every).collect()] == [(0, 1, 1, 2, 65536, 32768)]
     assert not negatives.hard_negatives(table.where("vec_id = 0"), every).collect()
     assert not negatives.hard_negatives(table.where("vec_id > 9"), every).collect()
+
+
+def test_visits_of_cells_are_never_broadcast(spark, monkeypatch):
+    searches, save = [], Scratch.save
+
+    def noted(self, df):
+        if "rank" in df.columns:
+            searches.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(self, df)
+
+    monkeypatch.setattr(Scratch, "save", noted)
+    rows = [(i, [float(i % 7), 1.0], i % 3, "") for i in range(60)]
+    assert negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0).count()
+    assert len(searches) == 2 and not any("Broadcast" in plan for plan in searches)

@@ -36,6 +36,7 @@ CELL_ROWS = 256
 MOST_ENTRIES = 256
 BLOCK_ROWS = 16_384
 ANCHORS = 65_536
+ANCHORS_PER_TASK = 1_024
 PROBED_ROWS = 2_048
 # Products of larger integers would not be exact in double precision.
 LARGEST = 1 << 22
@@ -124,27 +125,35 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def _visits(anchors: DataFrame, directory: Directory, probed_rows: int | None) -> DataFrame:
-    """``(id, cell)`` for each cell that an anchor visits before its windows are settled, or
-    before the visited cells hold ``probed_rows`` rows."""
+def _visits(anchors: DataFrame, directory: Directory, n_anchors: int, probed_rows: int | None) -> DataFrame:
+    """Each anchor with its vector and windows once for each ``cell`` that it visits before its
+    windows are settled, or before the visited cells hold ``probed_rows`` rows.
+
+    Anchors carry their vectors along. Visits are far more than anchors, but Spark expects them
+    to be few, so a join of the two would broadcast them through the driver.
+    """
     counts = directory.counts.ravel()
 
+    def visited(v, windows):
+        low, high, seen = min(w["low"] for w in windows), max(w["high"] for w in windows), 0
+        for most, least, cell in directory.cells(v):
+            if most < low or (probed_rows and seen >= probed_rows):
+                break
+            if least <= high:
+                seen += counts[cell]
+                yield cell
+
     def visit(batches):
         for batch in batches:
-            ids, cells = [], []
-            anchors = zip(batch.column("id").to_pylist(), _matrix(batch.column("v")), batch.column("windows").to_pylist(), strict=True)
-            for anchor, v, windows in anchors:
-                low, high, seen = min(w["low"] for w in windows), max(w["high"] for w in windows), 0
-                for most, least, cell in directory.cells(v):
-                    if most < low or (probed_rows and seen >= probed_rows):
-                        break
-                    if least <= high:
-                        seen += counts[cell]
-                        ids.append(anchor)
-                        cells.append(cell)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(cells, pa.int64())], ["id", "cell"])
-
-    return anchors.select("id", "v", "windows").mapInArrow(visit, "id long, cell long")
+            # An anchor may visit every cell, so few anchors leave together.
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                cells = [list(visited(*a)) for a in zip(_matrix(part.column("v")), part.column("windows").to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cells, pa.list_(pa.int64()))], [*part.schema.names, "cells"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in anchors.schema.fields)
+    spread = anchors.repartition(1 + n_anchors // ANCHORS_PER_TASK)
+    return spread.mapInArrow(visit, f"{kinds}, cells array<long>").withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def _best_in_tile(rows: pa.Table, visits: pa.Table, take: int, same_label: bool):
@@ -169,17 +178,17 @@ def _best_in_tile(rows: pa.Table, visits: pa.Table, take: int, same_label: bool)
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "window", "found", "score"])
 
 
-def _scored(anchors: DataFrame, visits: DataFrame, index: MultiIndex, n_anchors: int, take: int, same_label: bool) -> DataFrame:
+def _scored(visits: DataFrame, index: MultiIndex, n_anchors: int, take: int, same_label: bool) -> DataFrame:
     """The best rows per anchor and window as ``id, window, found, score, rank``."""
     blocks = {int(c): int(-(-n // BLOCK_ROWS)) for c, n in enumerate(index.directory.counts.ravel()) if n > BLOCK_ROWS}
     many = F.create_map(*[F.lit(x) for item in blocks.items() for x in item]) if blocks else None
     n_blocks = F.coalesce(many[F.col("cell")], F.lit(1)) if blocks else F.lit(1)
     parts = -(-n_anchors // ANCHORS)
     tile = lambda block, part: F.struct("cell", block.cast("long").alias("block"), part.cast("long").alias("part"))
-    none = F.lit(None).cast(anchors.schema["windows"].dataType)
+    none = F.lit(None).cast(visits.schema["windows"].dataType)
     rows = index.rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     rows = rows.select(tile(F.pmod(F.xxhash64("id"), n_blocks), F.col("_part")).alias("tile"), "id", "label", "v", none.alias("windows"))
-    sent = visits.join(anchors, "id").withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    sent = visits.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     sent = sent.select(tile(F.col("_block"), F.pmod(F.xxhash64("id"), F.lit(parts))).alias("tile"), "id", "label", "v", "windows")
     dealt = rows.union(sent).withColumn("tile", F.xxhash64("tile")).repartition("tile").sortWithinPartitions("tile")
 
@@ -204,14 +213,14 @@ def search(anchors: DataFrame, index: MultiIndex, take: int, same_label: bool, s
     scores come first, ties by smaller id.
     """
     n = anchors.count()
-    probe = _scored(anchors, _visits(anchors, index.directory, probed_rows), index, n, take, same_label)
+    probe = _scored(_visits(anchors, index.directory, n, probed_rows), index, n, take, same_label)
     last = probe.where(F.col("rank") == take).groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("window", "score"))).alias("_last"))
     narrowed = F.transform(
         "windows",
         lambda w, place: F.struct(F.greatest(w["low"], F.coalesce(F.col("_last")[place.cast("long")], w["low"])).alias("low"), w["high"].alias("high")),
     )
     anchors = scratch.save(anchors.join(last, "id", "left").withColumn("windows", narrowed).drop("_last"))
-    return scratch.save(_scored(anchors, _visits(anchors, index.directory, None), index, n, take, same_label))
+    return scratch.save(_scored(_visits(anchors, index.directory, n, None), index, n, take, same_label))
 
 
 def hard_negatives(
