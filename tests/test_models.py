@@ -7,6 +7,7 @@ import pytest
 
 from wearcast.operators import models, svr
 from wearcast.operators.features import complete_rows
+from wearcast.plans import context
 from wearcast.plans.context import training_features, training_state
 
 
@@ -48,6 +49,15 @@ def test_svr_objective_falls_beats_mean_and_repeats(spark):
     assert np.allclose(m1.theta, m2.theta)
 
 
+def test_training_rows_are_spread_over_more_tasks_as_they_grow(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(context, "_MEMO", {})
+    monkeypatch.setattr(context, "ROWS_PER_TASK", 100, raising=False)
+    train = training_features(spark, sf0001)
+    sizes = train.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    train.unpersist()
+    assert sum(sizes) > 1000 and max(sizes) <= 110
+
+
 def test_svr_prediction_is_null_when_a_feature_is_missing(spark):
     train, _ = synthetic(spark, n=80)
     m = svr.fit_svr(train, ["f1", "f2"], "RUL", components=16, passes=3)
