@@ -49,6 +49,15 @@ def test_svr_objective_falls_beats_mean_and_repeats(spark):
     assert np.allclose(m1.theta, m2.theta)
 
 
+def test_svr_does_not_keep_a_kept_training_set_twice(spark, monkeypatch):
+    train, _ = synthetic(spark, n=80)
+    train, kept = train.persist(), []
+    monkeypatch.setattr(type(train), "persist", lambda df, *level: kept.append(df) or df)
+    svr.fit_svr(train, ["f1", "f2"], "RUL", components=16, passes=2)
+    train.unpersist()
+    assert not kept
+
+
 def test_training_rows_are_spread_over_more_tasks_as_they_grow(spark, sf0001, monkeypatch):
     monkeypatch.setattr(context, "_MEMO", {})
     monkeypatch.setattr(context, "ROWS_PER_TASK", 100, raising=False)

@@ -15,9 +15,8 @@ diag(a + b)``, ``Z`` the features with a column of ones and ``P`` the
 identity without the intercept entry. Each pass never increases the
 objective.
 
-Executors compute the ``(D+1) x (D+1)`` partial sums per Arrow batch with
-NumPy; Spark adds them up and only that small system is solved on the
-driver. ``gamma`` defaults to ``1 / (n_features * variance of all cells)``.
+Each task computes its ``(D+1) x (D+1)`` partial sums with NumPy; Spark adds
+them up and only that small system is solved on the driver. ``gamma`` defaults to ``1 / (n_features * variance of all cells)``.
 """
 
 from __future__ import annotations
@@ -92,6 +91,7 @@ def _pass_sums(data: DataFrame, features, label, omega, phase, theta, epsilon, d
     width = d1 * d1 + d1 + 1
 
     def partial(batches):
+        gram, rhs, loss = np.zeros((d1, d1)), np.zeros(d1), 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -102,10 +102,12 @@ def _pass_sums(data: DataFrame, features, label, omega, phase, theta, epsilon, d
             a = 1.0 / np.maximum(np.abs(r - epsilon), delta)
             b = 1.0 / np.maximum(np.abs(r + epsilon), delta)
             s = a + b
-            gram = (z * s[:, None]).T @ z
-            rhs = z.T @ (s * y - epsilon * (a - b))
-            loss = np.maximum(0.0, np.abs(r) - epsilon).sum()
-            yield pd.DataFrame({"v": [np.concatenate([gram.ravel(), rhs, [loss]])]})
+            rhs += z.T @ (s * y - epsilon * (a - b))
+            loss += np.maximum(0.0, np.abs(r) - epsilon).sum()
+            # The product of a matrix with itself takes half the work of one with another.
+            z *= np.sqrt(s)[:, None]
+            gram += z.T @ z
+        yield pd.DataFrame({"v": [np.concatenate([gram.ravel(), rhs, [loss]])]})
 
     sums = data.mapInPandas(partial, "v array<double>").select(array_to_vector("v").alias("v"))
     total = sums.select(Summarizer.sum(F.col("v")).alias("s")).first()["s"]
@@ -136,7 +138,10 @@ def fit_svr(
     rows = complete_rows(train, features + [label]).select(
         *[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias(label)
     )
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # A training set that is kept already is not kept twice.
+    kept = train.storageLevel.useMemory or train.storageLevel.useDisk
+    if not kept:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     p = len(features)
     if gamma is None:
         # Population variance of all n * p cells from per-column sums.
@@ -172,7 +177,8 @@ def fit_svr(
         theta = new_theta
         if step < tol:
             break
-    rows.unpersist()
+    if not kept:
+        rows.unpersist()
     return KernelSvrRul(features, omega, phase, theta, gamma, history)
 
 
