@@ -102,11 +102,9 @@ def _pass_sums(data: DataFrame, features, label, omega, phase, theta, epsilon, d
             a = 1.0 / np.maximum(np.abs(r - epsilon), delta)
             b = 1.0 / np.maximum(np.abs(r + epsilon), delta)
             s = a + b
+            gram += (z * s[:, None]).T @ z
             rhs += z.T @ (s * y - epsilon * (a - b))
             loss += np.maximum(0.0, np.abs(r) - epsilon).sum()
-            # The product of a matrix with itself takes half the work of one with another.
-            z *= np.sqrt(s)[:, None]
-            gram += z.T @ z
         yield pd.DataFrame({"v": [np.concatenate([gram.ravel(), rhs, [loss]])]})
 
     sums = data.mapInPandas(partial, "v array<double>").select(array_to_vector("v").alias("v"))
