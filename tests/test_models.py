@@ -137,3 +137,32 @@ def test_scoring_pipeline_reproduces_model_predictions(spark, sf0001, name):
     a = got.toPandas().sort_values(["unit_number", "time_cycles", "received_at"]).predicted_rul.to_numpy()
     b = want.toPandas().sort_values(["unit_number", "time_cycles", "received_at"]).predicted_rul.to_numpy()
     assert np.allclose(a, b, equal_nan=True)
+
+
+def test_forest_finds_the_same_splits_however_many_rows_a_task_holds(spark, monkeypatch):
+    from wearcast.operators import forest
+
+    train, held = synthetic(spark)
+    whole = models.fit_random_forest(train, ["f1", "f2"], "RUL", num_trees=8, max_depth=6).forest
+    # Nodes of over 20 rows are split by sums from every task, and others where their rows meet.
+    monkeypatch.setattr(forest, "_grouped", lambda tree, nodes, n: [(tree, nodes[i : i + 1]) for i in range(len(nodes))])
+    monkeypatch.setattr(forest, "FEW_ROWS", 20)
+    parts = models.fit_random_forest(train, ["f1", "f2"], "RUL", num_trees=8, max_depth=6).forest
+    assert (whole.feature == parts.feature).all() and (whole.cut == parts.cut).all() and (whole.value == parts.value).all()
+    assert rmse(models.ForestRul(["f1", "f2"], whole), held)[0] < 8
+
+
+def test_forest_splits_where_the_squared_error_is_smallest():
+    from wearcast.operators.forest import _add_up, _best_splits
+
+    rng = np.random.default_rng(5)
+    bins, labels = rng.integers(0, 6, (3, 40)).astype(np.uint8), rng.integers(0, 50, 40)
+    sums = _add_up(bins, np.arange(40), np.zeros(40, int), np.ones(40, np.uint8), labels, 6)
+    feature, cut, better, n, s = _best_splits(sums.reshape(2, 3, 1, 6))
+    errors = {
+        (f, c): sum(((labels[side] - labels[side].mean()) ** 2).sum() for side in (bins[f] <= c, bins[f] > c))
+        for f in range(3) for c in range(5)
+    }
+    assert errors[feature[0], cut[0]] == pytest.approx(min(errors.values())) and better[0]
+    left = bins[feature[0]] <= cut[0]
+    assert n[0].tolist() == [left.sum(), (~left).sum()] and s[0].tolist() == [labels[left].sum(), labels[~left].sum()]
