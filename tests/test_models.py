@@ -67,6 +67,12 @@ def test_training_rows_are_spread_over_more_tasks_as_they_grow(spark, sf0001, mo
     assert sum(sizes) > 1000 and max(sizes) <= 110
 
 
+def test_training_rows_fill_whole_turns_of_the_cluster(spark, monkeypatch):
+    at_once = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(context, "ROWS_PER_TASK", 100)
+    assert [context.even_tasks(spark, n * at_once) for n in (0, 100, 101, 250)] == [at_once, at_once, 2 * at_once, 3 * at_once]
+
+
 def test_svr_prediction_is_null_when_a_feature_is_missing(spark):
     train, _ = synthetic(spark, n=80)
     m = svr.fit_svr(train, ["f1", "f2"], "RUL", components=16, passes=3)
