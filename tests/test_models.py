@@ -172,3 +172,25 @@ def test_forest_splits_where_the_squared_error_is_smallest():
     assert errors[feature[0], cut[0]] == pytest.approx(min(errors.values())) and better[0]
     left = bins[feature[0]] <= cut[0]
     assert n[0].tolist() == [left.sum(), (~left).sum()] and s[0].tolist() == [labels[left].sum(), labels[~left].sum()]
+
+
+def test_boosted_trees_are_the_same_whether_their_rows_meet_or_not(spark, monkeypatch):
+    from wearcast.operators import boosting
+
+    train, held = synthetic(spark)
+    train = train.repartition(3).persist()
+    met = models.fit_boosted_trees(train, ["f1", "f2"], "RUL", rounds=30, max_depth=3)
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
+    spread = models.fit_boosted_trees(train, ["f1", "f2"], "RUL", rounds=30, max_depth=3)
+    train.unpersist()
+    assert (met.forest.feature == spread.forest.feature).all() and (met.forest.cut == spread.forest.cut).all()
+    assert np.allclose(met.forest.value, spread.forest.value) and rmse(spread, held)[0] < 6
+
+
+@pytest.mark.parametrize("fit, size", [(models.fit_random_forest, "num_trees"), (models.fit_boosted_trees, "rounds")])
+def test_first_trees_are_the_model_with_fewer_trees(spark, fit, size):
+    train, held = synthetic(spark, n=120)
+    train = train.persist()
+    few, many = (fit(train, ["f1", "f2"], "RUL", max_depth=3, **{size: n}) for n in (4, 9))
+    train.unpersist()
+    assert np.allclose(few.forest.value, many.first(4).forest.value) and (few.forest.cut == many.first(4).forest.cut).all()
